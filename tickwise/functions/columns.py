@@ -8,7 +8,7 @@ values become SQL NULL instead.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # A number written as text: optional sign, digits with an optional point,
@@ -87,3 +87,12 @@ def statement_quarter(month: Column) -> Column:
 # arithmetic as i * ((0.9 - 0.1) / 80) + 0.1.
 THRESHOLD_STEP = (0.9 - 0.1) / 80
 THRESHOLDS = [i * THRESHOLD_STEP + 0.1 for i in range(81)]
+
+
+def with_scalars(df: DataFrame, one_row: DataFrame) -> DataFrame:
+    """Attach the columns of a global aggregate to every row of ``df``.
+
+    ``one_row`` must be an aggregate without grouping keys, which has exactly
+    one row, so broadcasting it is safe at any data size and pairs nothing.
+    """
+    return df.crossJoin(F.broadcast(one_row))
