@@ -66,7 +66,7 @@ def to_number(c: str | Column) -> Column:
 def parse_vendor_date(c: str | Column) -> Column:
     """Vendor date text to DATE; junk and impossible dates become NULL."""
     x = col_(c)
-    return F.when(x.rlike(VENDOR_DATE_PATTERN), F.try_to_date(F.substring(x, 1, 10), F.lit("yyyy-MM-dd")))
+    return F.when(x.rlike(VENDOR_DATE_PATTERN), F.try_to_date(F.substring(x, 1, 10), "yyyy-MM-dd"))
 
 
 def statement_quarter(month: Column) -> Column:
