@@ -26,3 +26,11 @@ def test_matches_sql(spark, folder, name):
 def test_odd_rows_match_sql(spark, odd_folder, name):
     df = getattr(technical, name)(spark, odd_folder)
     assert_same(df, odd_folder, technical.ORACLES[name], KEYED[name], rel=1e-7, abs_=1e-7)
+
+
+def test_dashboard_matches_sql(spark, folder, odd_folder):
+    from tickwise.plans import dashboard
+
+    for f in (folder, odd_folder):
+        df = dashboard.report(__import__("tickwise.sources.panel", fromlist=["x"]).load_base_panel(spark, f), "1m")
+        assert_same(df, f, dashboard.DASHBOARD_REPORT_SQL, ["symbol", "date"], rel=1e-7, abs_=1e-7)

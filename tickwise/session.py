@@ -41,29 +41,25 @@ def checkpoint_dir(spark: SparkSession) -> str:
     """The shared folder for checkpoints and written tables.
 
     Read from ``spark.checkpoint.dir``.  When it is unset, a local session
-    gets a new temporary folder; a cluster session must name one.
+    gets a new temporary folder; a cluster session must name one.  The
+    session's checkpoint folder is set to it if it is not set yet.
     """
     sc = spark.sparkContext
-    current = sc.getCheckpointDir() or spark.conf.get(CHECKPOINT_KEY, None) or sc.getConf().get(CHECKPOINT_KEY, None)
-    if current:
-        if not sc.getCheckpointDir():
-            sc.setCheckpointDir(current)
-        return sc.getCheckpointDir() or current
-    if not sc.master.startswith("local"):
-        raise RuntimeError(f"set {CHECKPOINT_KEY} to a folder on shared storage")
-    folder = tempfile.mkdtemp(prefix="tickwise-")
-    sc.setCheckpointDir(folder)
-    spark.conf.set(CHECKPOINT_KEY, folder)
-    return sc.getCheckpointDir() or folder
+    root = spark.conf.get(CHECKPOINT_KEY, None) or sc.getConf().get(CHECKPOINT_KEY, None)
+    if not root:
+        if not sc.master.startswith("local"):
+            raise RuntimeError(f"set {CHECKPOINT_KEY} to a folder on shared storage")
+        root = tempfile.mkdtemp(prefix="tickwise-")
+        spark.conf.set(CHECKPOINT_KEY, root)
+    if not sc.getCheckpointDir():
+        sc.setCheckpointDir(root)
+    return root
 
 
 def work_dir(spark: SparkSession, name: str) -> str:
     """A new folder for one job's written output, under the shared folder."""
-    root = spark.conf.get("tickwise.output.dir", None)
-    if not root:
-        base = checkpoint_dir(spark)
-        root = base.rstrip("/") + "/tickwise-output"
+    root = spark.conf.get("tickwise.output.dir", None) or checkpoint_dir(spark).rstrip("/") + "/tickwise-output"
     path = f"{root.rstrip('/')}/{name}-{uuid.uuid4().hex[:12]}"
-    if path.startswith("/") or path.startswith("file:"):
-        os.makedirs(path.removeprefix("file:"), exist_ok=True)
+    if path.startswith("/"):
+        os.makedirs(path, exist_ok=True)
     return path
