@@ -127,3 +127,22 @@ def test_regression_r2_can_be_negative(spark):
     r = evaluation.regression_stats(p, ["model"]).first()
     # Errors 2, -2, -2 around targets with mean 2.
     assert r.mae == pytest.approx(2.0) and r.rmse == pytest.approx(2.0) and r.r2 == pytest.approx(1 - 12 / 2)
+
+
+def test_feature_table_matches_separate_indicators(spark, folder):
+    from tickwise.sources.panel import load_base_panel
+
+    base = load_base_panel(spark, folder)
+    cols = ["ema_12", "ema_26", "rsi_14", "rsi_21", "macd", "macd_signal", "macd_diff", "adx", "stoch_d", "bb_width"]
+    got = {(r.symbol, r.date): r for r in build_features(base).select("symbol", "date", *cols).collect()}
+    ref = ind.adx(ind.macd_seeded(ind.rsi_wilder(ind.ema_adjusted(ind.stochastic(ind.bollinger(base))))))
+    for r in ref.select("symbol", "date", *cols).collect():
+        g = got.get((r.symbol, r.date))
+        if g is None:
+            continue
+        for c in cols:
+            assert (g[c] is None) == (r[c] is None), c
+            if r[c] is not None:
+                assert g[c] == pytest.approx(r[c], rel=1e-9, abs=1e-9), c
+    plan = build_features(base)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange") == 1 and plan.count("Sort [") <= 2

@@ -20,11 +20,19 @@ KEY = "symbol"
 ORDER = "date"
 
 
-def series(key: str = KEY, order: str = ORDER) -> Window:
-    return Window.partitionBy(key).orderBy(order)
+Order = str | tuple[str, ...]
 
 
-def trailing(n: int, key: str = KEY, order: str = ORDER) -> Window:
+def order_cols(order: Order) -> list[str]:
+    """An ordering given as one column or as several (for example block, date)."""
+    return [order] if isinstance(order, str) else list(order)
+
+
+def series(key: str = KEY, order: Order = ORDER) -> Window:
+    return Window.partitionBy(key).orderBy(*order_cols(order))
+
+
+def trailing(n: int, key: str = KEY, order: Order = ORDER) -> Window:
     """The current row and the n-1 rows before it."""
     return series(key, order).rowsBetween(1 - n, 0)
 
@@ -35,7 +43,7 @@ def full(agg, x: Column, n: int, key: str = KEY, order: str = ORDER) -> Column:
     return F.when(F.count(x).over(w) == n, agg(x).over(w))
 
 
-def ensure_rn(df: DataFrame, key: str = KEY, order: str = ORDER) -> DataFrame:
+def ensure_rn(df: DataFrame, key: str = KEY, order: Order = ORDER) -> DataFrame:
     if RN in df.columns:
         return df
     return df.withColumn(RN, F.row_number().over(series(key, order)))
@@ -50,6 +58,13 @@ def daily_return_col(key: str = KEY, order: str = ORDER) -> Column:
     return safe_div(F.col("close"), prev("close", 1, key, order)) - F.lit(1.0)
 
 
+def _smooth(df: DataFrame, specs: list[Smooth], key: str, order: Order, block: int | None) -> DataFrame:
+    """Run recurrences; with ``block`` all of them share that block length and its columns."""
+    if block is None:
+        return smooth(df, specs, [key], order_cols(order))
+    return smooth(df, specs, [key], order_cols(order), size=block, keep_blocks=True)
+
+
 # ---------------------------------------------------------------- averages
 
 
@@ -73,11 +88,11 @@ def recursive_ema_spec(name: str, x: Column, span: float, rn: str = RN) -> Smoot
     return Smooth(name, F.when(F.col(rn) == 1, x).otherwise(x * F.lit(a)), 1.0 - a)
 
 
-def ema_recursive(df, spans=(12, 26), prefix="ema_", col="close", mask=True, key=KEY, order=ORDER):
+def ema_recursive(df, spans=(12, 26), prefix="ema_", col="close", mask=True, key=KEY, order=ORDER, block=None):
     """Recursive EMA; with ``mask`` shown only from row ``span`` on."""
     df = ensure_rn(df, key, order)
     specs = [recursive_ema_spec(f"_r{prefix}{s}", F.col(col), s) for s in spans]
-    df = smooth(df, specs, [key], [order])
+    df = _smooth(df, specs, key, order, block)
     out = {}
     for s in spans:
         y = F.col(f"_r{prefix}{s}")
@@ -85,11 +100,11 @@ def ema_recursive(df, spans=(12, 26), prefix="ema_", col="close", mask=True, key
     return df.withColumns(out).drop(*[f"_r{prefix}{s}" for s in spans])
 
 
-def ema_adjusted(df, spans=(12, 26), prefix="ema_", col="close", key=KEY, order=ORDER):
+def ema_adjusted(df, spans=(12, 26), prefix="ema_", col="close", key=KEY, order=ORDER, block=None):
     """Bias-adjusted EMA: sum b^i x[k-i] / sum b^i over the rows so far."""
     df = ensure_rn(df, key, order)
     specs = [Smooth(f"_n{prefix}{s}", F.col(col), 1.0 - _alpha(s)) for s in spans]
-    df = smooth(df, specs, [key], [order])
+    df = _smooth(df, specs, key, order, block)
     out = {}
     for s in spans:
         b = 1.0 - _alpha(s)
@@ -105,7 +120,7 @@ def _change(key, order):
     return F.coalesce(F.col("close") - prev("close", 1, key, order), F.lit(0.0))
 
 
-def rsi_wilder(df, periods=(14, 21), prefix="rsi_", key=KEY, order=ORDER):
+def rsi_wilder(df, periods=(14, 21), prefix="rsi_", key=KEY, order=ORDER, block=None):
     """Wilder RSI: gains and losses smoothed with factor (n-1)/n from zero.
 
     100 - 100/(1 + G/L), 100 when L is 0; NULL before row n.
@@ -116,7 +131,7 @@ def rsi_wilder(df, periods=(14, 21), prefix="rsi_", key=KEY, order=ORDER):
     specs = []
     for n in periods:
         specs += [Smooth(f"_g{n}", gain / F.lit(float(n)), (n - 1.0) / n), Smooth(f"_l{n}", loss / F.lit(float(n)), (n - 1.0) / n)]
-    df = smooth(df, specs, [key], [order])
+    df = _smooth(df, specs, key, order, block)
     out = {}
     for n in periods:
         g, l = F.col(f"_g{n}"), F.col(f"_l{n}")
@@ -143,39 +158,39 @@ def rsi_simple(df, n=14, name="rsi_14", key=KEY, order=ORDER):
 # -------------------------------------------------------------------- MACD
 
 
-def macd_seeded(df, fast=12, slow=26, signal=9, key=KEY, order=ORDER):
+def macd_seeded(df, fast=12, slow=26, signal=9, key=KEY, order=ORDER, block=None):
     """MACD of recursive averages, masked during warm-up.
 
     Line from row ``slow``; the signal is a recursive average of the line
     seeded on row ``slow`` and shown from row ``slow + signal - 1``.
     """
     df = ensure_rn(df, key, order)
-    df = smooth(df, [recursive_ema_spec("_ef", F.col("close"), fast), recursive_ema_spec("_es", F.col("close"), slow)], [key], [order])
+    df = _smooth(df, [recursive_ema_spec("_ef", F.col("close"), fast), recursive_ema_spec("_es", F.col("close"), slow)], key, order, block)
     df = df.withColumn("macd", F.when(F.col(RN) >= slow, F.col("_ef") - F.col("_es")))
     a = _alpha(signal)
     u = F.when(F.col(RN) == slow, F.col("macd")).when(F.col(RN) > slow, F.col("macd") * F.lit(a)).otherwise(F.lit(0.0))
-    df = smooth(df, [Smooth("_sig", u, 1.0 - a)], [key], [order])
+    df = _smooth(df, [Smooth("_sig", u, 1.0 - a)], key, order, block)
     shown = F.col(RN) >= slow + signal - 1
     return df.withColumns(
         {"macd_signal": F.when(shown, F.col("_sig")), "macd_diff": F.when(shown, F.col("macd") - F.col("_sig"))}
     ).drop("_ef", "_es", "_sig")
 
 
-def macd_from_start(df, fast=12, slow=26, signal=9, names=("macd", "macd_signal", "macd_hist"), key=KEY, order=ORDER):
+def macd_from_start(df, fast=12, slow=26, signal=9, names=("macd", "macd_signal", "macd_hist"), key=KEY, order=ORDER, block=None):
     """MACD of recursive averages defined from row 1, signal seeded on row 1."""
     df = ensure_rn(df, key, order)
-    df = smooth(df, [recursive_ema_spec("_ef", F.col("close"), fast), recursive_ema_spec("_es", F.col("close"), slow)], [key], [order])
+    df = _smooth(df, [recursive_ema_spec("_ef", F.col("close"), fast), recursive_ema_spec("_es", F.col("close"), slow)], key, order, block)
     line, sig, hist = names
     df = df.withColumn(line, F.col("_ef") - F.col("_es"))
-    df = smooth(df, [recursive_ema_spec("_sig", F.col(line), signal)], [key], [order])
+    df = _smooth(df, [recursive_ema_spec("_sig", F.col(line), signal)], key, order, block)
     return df.withColumns({sig: F.col("_sig"), hist: F.col(line) - F.col("_sig")}).drop("_ef", "_es", "_sig")
 
 
-def macd_adjusted(df, fast=12, slow=26, signal=9, key=KEY, order=ORDER):
+def macd_adjusted(df, fast=12, slow=26, signal=9, key=KEY, order=ORDER, block=None):
     """MACD of bias-adjusted averages; line, signal and histogram from row 1."""
-    df = ema_adjusted(df, (fast, slow), prefix="_a", key=key, order=order)
+    df = ema_adjusted(df, (fast, slow), prefix="_a", key=key, order=order, block=block)
     df = df.withColumn("macd", F.col(f"_a{fast}") - F.col(f"_a{slow}"))
-    df = ema_adjusted(df, (signal,), prefix="_s", col="macd", key=key, order=order)
+    df = ema_adjusted(df, (signal,), prefix="_s", col="macd", key=key, order=order, block=block)
     return df.withColumns({"macd_signal": F.col(f"_s{signal}"), "macd_hist": F.col("macd") - F.col(f"_s{signal}")}).drop(
         f"_a{fast}", f"_a{slow}", f"_s{signal}"
     )
@@ -207,7 +222,7 @@ def stochastic(df, n=14, d=3, key=KEY, order=ORDER):
     return df.drop("_lo", "_hi")
 
 
-def adx(df, n=14, name="adx", key=KEY, order=ORDER):
+def adx(df, n=14, name="adx", key=KEY, order=ORDER, block=None):
     """Wilder's average directional index, 0 during the 2n-1 warm-up rows.
 
     True range and directional moves from row 2; their Wilder sums are
@@ -232,7 +247,7 @@ def adx(df, n=14, name="adx", key=KEY, order=ORDER):
     def seeded(c):
         return F.when(F.col(RN) == n + 1, F.sum(c).over(seed_w)).when(F.col(RN) > n + 1, F.col(c)).otherwise(F.lit(0.0))
 
-    df = smooth(df, [Smooth("_str", seeded("_tr"), b), Smooth("_sp", seeded("_pdm"), b), Smooth("_sm", seeded("_mdm"), b)], [key], [order])
+    df = _smooth(df, [Smooth("_str", seeded("_tr"), b), Smooth("_sp", seeded("_pdm"), b), Smooth("_sm", seeded("_mdm"), b)], key, order, block)
     pdi = F.coalesce(safe_div(F.lit(100.0) * F.col("_sp"), F.col("_str")), F.lit(0.0))
     mdi = F.coalesce(safe_div(F.lit(100.0) * F.col("_sm"), F.col("_str")), F.lit(0.0))
     df = df.withColumns({"_pdi": pdi, "_mdi": mdi})
@@ -243,7 +258,7 @@ def adx(df, n=14, name="adx", key=KEY, order=ORDER):
         .when(F.col(RN) > 2 * n, F.col("_dx") / F.lit(float(n)))
         .otherwise(F.lit(0.0))
     )
-    df = smooth(df, [Smooth("_adx", u, b)], [key], [order])
+    df = _smooth(df, [Smooth("_adx", u, b)], key, order, block)
     df = df.withColumn(name, F.when(F.col(RN) >= 2 * n, F.col("_adx")).otherwise(F.lit(0.0)))
     return df.drop("_tr", "_pdm", "_mdm", "_str", "_sp", "_sm", "_pdi", "_mdi", "_dx", "_adx")
 

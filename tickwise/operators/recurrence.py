@@ -124,6 +124,9 @@ def _smooth_group(df, group, size, keys, order, rn):
         df = df.withColumn(blk, F.floor((F.col(rn) - 1) / F.lit(size))).withColumn(
             off, ((F.col(rn) - 1) % F.lit(size)).cast("int")
         )
+    # An order that already starts with the block column (shared blocks) is
+    # not repeated, so every window here needs the same (key, block, order) sort.
+    order = [o for o in order if o != blk]
     in_block = Window.partitionBy(*keys, blk).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
     j = F.col(off).cast("double")
     local = {s.name: f"_loc_{s.name}" for s in group}

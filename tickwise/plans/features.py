@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tickwise.operators import indicators as ind
-from tickwise.operators.recurrence import RN
+from tickwise.operators.recurrence import RN, block_size
 from tickwise.sources.panel import load_base_panel
 
 RAW_FEATURES = ["open", "high", "low", "close", "volume"]
@@ -27,21 +27,33 @@ FEATURES = RAW_FEATURES + DERIVED_FEATURES
 LABELS = ["label_up_down", "target_return"]
 FEATURE_TABLE_COLUMNS = ["date", "symbol", *RAW_FEATURES, *DERIVED_FEATURES, *LABELS]
 WARM_UP = 50
+# Smoothing factors of the recursive features: EMA 12 and 26, Wilder 14 and
+# 21, MACD signal 9; they share one block length.
+FACTORS = [11 / 13, 25 / 27, 13 / 14, 20 / 21, 0.8]
 
 
 def build_features(base: DataFrame, warm_up: int = WARM_UP) -> DataFrame:
-    """Feature rows of a base panel: rows warm_up..n-1 of each symbol, 39 columns."""
+    """Feature rows of a base panel: rows warm_up..n-1 of each symbol, 39 columns.
+
+    After the row number, every window is ordered by (block, date) and every
+    recurrence shares one block length, so the whole chain sorts each
+    symbol's rows twice and shuffles once.
+    """
     df = ind.ensure_rn(base)
     df = df.withColumn("_n", F.count(F.lit(1)).over(Window.partitionBy("symbol")))
-    df = ind.moving_averages(df, (5, 10, 20, 50))
-    df = ind.bollinger(df)
-    df = ind.stochastic(df)
-    df = ind.advanced_features(df)
-    df = ind.forward_labels(df, 1)
-    df = ind.ema_adjusted(df, (12, 26))
-    df = ind.rsi_wilder(df, (14, 21))
-    df = ind.macd_seeded(df)
-    df = ind.adx(df)
+    size = block_size(FACTORS)
+    blk = f"_blk_{size}"
+    df = df.withColumns({blk: F.floor((F.col(RN) - 1) / F.lit(size)), f"_off_{size}": ((F.col(RN) - 1) % F.lit(size)).cast("int")})
+    o = (blk, "date")
+    df = ind.moving_averages(df, (5, 10, 20, 50), order=o)
+    df = ind.bollinger(df, order=o)
+    df = ind.stochastic(df, order=o)
+    df = ind.advanced_features(df, order=o)
+    df = ind.forward_labels(df, 1, order=o)
+    df = ind.ema_adjusted(df, (12, 26), order=o, block=size)
+    df = ind.rsi_wilder(df, (14, 21), order=o, block=size)
+    df = ind.macd_seeded(df, order=o, block=size)
+    df = ind.adx(df, order=o, block=size)
     out = df.where((F.col(RN) >= warm_up) & (F.col(RN) < F.col("_n")))
     return out.select(*FEATURE_TABLE_COLUMNS)
 
