@@ -9,6 +9,8 @@ accuracy, for panels too large for exact cuts.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -187,26 +189,27 @@ def box_stats(df: DataFrame, col: str, key: str = "symbol") -> DataFrame:
 
 
 def correlation_pairs(df: DataFrame, cols: list[str]) -> DataFrame:
-    """Pearson correlation of every ordered pair of columns, in one aggregate.
+    """Pearson correlation of every ordered pair of columns.
 
-    Rows with a NULL in any column are dropped first.  Each unordered pair is
-    computed once and mirrored; a constant column gives NULL.
+    Rows with a NULL in any column are dropped first.  One aggregate takes
+    the means; a second sums the centred cross products of each unordered
+    pair (stable, one multiply-add per pair and row, combined map-side).
+    Its single result row - columns^2 numbers whatever the data size - is
+    turned into the pair table; a constant column gives NULL.
     """
     clean = df.select(*[F.col(c).cast("double").alias(c) for c in cols]).dropna()
-    exprs = []
-    for i, a in enumerate(cols):
-        for b in cols[i:]:
-            exprs.append(safe_corr(a, b).alias(f"{a}|{b}"))
-    row = clean.agg(*exprs)
-    items = []
+    means = clean.agg(*[F.avg(c).alias(f"_m{i}") for i, c in enumerate(cols)])
+    centred = with_scalars(clean, means).select(*[(F.col(c) - F.col(f"_m{i}")).alias(f"_d{i}") for i, c in enumerate(cols)])
+    sums = [F.sum(F.col(f"_d{i}") * F.col(f"_d{j}")).alias(f"_s{i}_{j}") for i in range(len(cols)) for j in range(i, len(cols))]
+    row = centred.agg(*sums).first()
+    rows = []
     for i, a in enumerate(cols):
         for j, b in enumerate(cols):
-            src = f"{a}|{b}" if i <= j else f"{b}|{a}"
-            items.append(
-                F.struct(F.lit(a).alias("col_a"), F.lit(b).alias("col_b"), F.col(f"`{src}`").alias("corr"),
-                         F.lit(i).alias("ia"), F.lit(j).alias("ib"))
-            )
-    return row.select(F.explode(F.array(*items)).alias("p")).select("p.col_a", "p.col_b", "p.corr", "p.ia", "p.ib")
+            lo, hi = min(i, j), max(i, j)
+            sxy, sxx, syy = row[f"_s{lo}_{hi}"], row[f"_s{i}_{i}"], row[f"_s{j}_{j}"]
+            corr = sxy / math.sqrt(sxx * syy) if sxx and syy and sxx > 0 and syy > 0 else None
+            rows.append((a, b, corr, i, j))
+    return df.sparkSession.createDataFrame(rows, "col_a string, col_b string, corr double, ia int, ib int")
 
 
 def top_pairs(pairs: DataFrame, k: int = 10) -> DataFrame:
