@@ -1,10 +1,10 @@
 """Descriptive statistics, histograms, correlations and quantile cuts.
 
 Aggregates are plain ``groupBy().agg`` so Spark combines partial results on
-the map side; only small per-group results move.  Exact quantiles use
-Spark's ``percentile`` (linear interpolation at (n-1)q); the ``approx_``
-variants use ``percentile_approx``, whose memory per group is bounded by its
-accuracy, for panels too large for exact cuts.
+the map side; only small per-group results move.  Exact quantiles (linear
+interpolation at (n-1)q) come from :mod:`tickwise.operators.quantiles`,
+which never gathers a group into one task; the ``approx_`` variants use
+``percentile_approx``, one pass with memory bounded by its accuracy.
 """
 
 from __future__ import annotations
@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickwise.functions.columns import safe_corr, safe_div, with_scalars
+from tickwise.operators.quantiles import quantile_columns
 
 PRICE_VOLUME = ["open", "high", "low", "close", "volume"]
 
@@ -26,19 +27,15 @@ def describe(df: DataFrame, cols: list[str] = PRICE_VOLUME) -> DataFrame:
             F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).cast("double").alias("v")) for c in cols])
         ).alias("kv")
     ).select("kv.column_name", "kv.v")
-    q = F.percentile(F.col("v"), [0.25, 0.5, 0.75])
     agg = long.groupBy("column_name").agg(
         F.count("v").alias("count"),
         F.avg("v").alias("mean"),
         F.stddev_samp("v").alias("stddev"),
         F.min("v").alias("min"),
-        q.alias("_q"),
         F.max("v").alias("max"),
     )
-    return agg.select(
-        "column_name", "count", "mean", "stddev", "min",
-        F.col("_q")[0].alias("p25"), F.col("_q")[1].alias("p50"), F.col("_q")[2].alias("p75"), "max",
-    )
+    q = quantile_columns(long, "v", [0.25, 0.5, 0.75], ["p25", "p50", "p75"], ["column_name"])
+    return agg.join(q, "column_name", "left").select("column_name", "count", "mean", "stddev", "min", "p25", "p50", "p75", "max")
 
 
 def null_counts(df: DataFrame) -> DataFrame:
@@ -148,10 +145,10 @@ def histogram(df: DataFrame, col: str, bins: int = 50, by: list[str] | None = No
 def distribution(df: DataFrame, col: str) -> DataFrame:
     """Moments and range: bias-corrected skew and excess kurtosis, both deviations."""
     x = F.col(col)
+    med = quantile_columns(df, col, [0.5], ["median"])
     row = df.where(x.isNotNull()).agg(
         F.count(x).alias("n"),
         F.avg(x).alias("mean"),
-        F.percentile(x, 0.5).alias("median"),
         F.stddev_pop(x).alias("std_pop"),
         F.stddev_samp(x).alias("std_samp"),
         F.skewness(x).alias("_g1"),
@@ -159,6 +156,7 @@ def distribution(df: DataFrame, col: str) -> DataFrame:
         F.min(x).alias("min"),
         F.max(x).alias("max"),
     )
+    row = with_scalars(row, med)
     n = F.col("n").cast("double")
     skew = F.when(
         (F.col("n") >= 3) & (F.col("std_pop") > 0),
@@ -174,8 +172,7 @@ def distribution(df: DataFrame, col: str) -> DataFrame:
 def box_stats(df: DataFrame, col: str, key: str = "symbol") -> DataFrame:
     """Per key quartiles, 1.5 IQR whiskers at the furthest points inside, outlier count."""
     vals = df.select(key, F.col(col).alias("x")).where(F.col("x").isNotNull())
-    q = vals.groupBy(key).agg(F.percentile("x", [0.25, 0.5, 0.75]).alias("_q"))
-    q = q.select(key, F.col("_q")[0].alias("q1"), F.col("_q")[1].alias("median"), F.col("_q")[2].alias("q3"))
+    q = quantile_columns(vals, "x", [0.25, 0.5, 0.75], ["q1", "median", "q3"], [key])
     q = q.withColumn("iqr", F.col("q3") - F.col("q1")).withColumns(
         {"_lo": F.col("q1") - F.lit(1.5) * F.col("iqr"), "_hi": F.col("q3") + F.lit(1.5) * F.col("iqr")}
     )
@@ -225,9 +222,9 @@ def quantile_cut(df: DataFrame, col: str, lo: float = 0.05, hi: float = 0.95, ap
     x = F.col(col)
     if approx:
         q = F.percentile_approx(x, [lo, hi], approx)
+        cuts = df.where(x.isNotNull()).agg(q.alias("_q")).select(F.col("_q")[0].alias("_lo"), F.col("_q")[1].alias("_hi"))
     else:
-        q = F.percentile(x, [lo, hi])
-    cuts = df.where(x.isNotNull()).agg(q.alias("_q")).select(F.col("_q")[0].alias("_lo"), F.col("_q")[1].alias("_hi"))
+        cuts = quantile_columns(df, col, [lo, hi], ["_lo", "_hi"])
     j = with_scalars(df.where(x.isNotNull()), cuts)
     out = j.where((x < F.col("_lo")) | (x > F.col("_hi")))
     return out.withColumn("tail", F.when(x < F.col("_lo"), F.lit("low")).otherwise(F.lit("high"))).drop("_lo", "_hi")
