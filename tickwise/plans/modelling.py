@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import hashlib
 import os
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
@@ -52,6 +53,13 @@ def fold_inputs(features: DataFrame, val_date) -> tuple[DataFrame, DataFrame, li
     return train, val, params, pos_weight
 
 
+def _fit_all(names, train, params, pos_weight, max_iter, threads):
+    """Fit several models on the same rows; their Spark jobs run side by side."""
+    with ThreadPoolExecutor(max_workers=max(1, min(threads, len(names)))) as pool:
+        futures = {n: pool.submit(models.fit, n, train, FEATURES, params, pos_weight, max_iter) for n in names}
+        return {n: f.result() for n, f in futures.items()}
+
+
 def walk_forward(
     spark: SparkSession,
     features: DataFrame,
@@ -59,13 +67,15 @@ def walk_forward(
     names: list[str] = models.MODELS,
     max_iter: int = DEFAULT_ITER,
     save_to: str | None = None,
+    threads: int = 4,
 ) -> DataFrame:
     """Out-of-fold predictions of every model on every fold's validation date."""
     parts = []
     for i, fold in enumerate(folds):
         train, val, params, pos_weight = fold_inputs(features, fold.val_date)
+        fitted_all = _fit_all(names, train, params, pos_weight, max_iter, threads)
         for name in names:
-            fitted = models.fit(name, train, FEATURES, params, pos_weight, max_iter)
+            fitted = fitted_all[name]
             if save_to and i == len(folds) - 1:
                 fitted.write().overwrite().save(f"{save_to}/{name}")
             pred = models.predict(name, fitted, val).select(
@@ -97,8 +107,7 @@ def fit_final_models(spark, folder, max_iter: int = DEFAULT_ITER, store: str | N
     last = folds[-1]
     train, _, params, pos_weight = fold_inputs(features, last.val_date)
     rows = []
-    for name in models.MODELS:
-        fitted = models.fit(name, train, FEATURES, params, pos_weight, max_iter)
+    for name, fitted in _fit_all(models.MODELS, train, params, pos_weight, max_iter, 4).items():
         fitted.write().overwrite().save(f"{store}/{name}")
         rows.append((name, models.kind(name), int(last.fold), int(last.train_rows)))
     return spark.createDataFrame(rows, "model string, kind string, fold int, train_rows long")
