@@ -146,3 +146,46 @@ def test_feature_table_matches_separate_indicators(spark, folder):
                 assert g[c] == pytest.approx(r[c], rel=1e-9, abs=1e-9), c
     plan = build_features(base)._jdf.queryExecution().executedPlan().toString()
     assert plan.count("Exchange") == 1 and plan.count("Sort [") <= 2
+
+
+def test_fold_indices_for_155_dates(spark):
+    from tickwise.operators import splits
+
+    # Made-up feature rows: 30 symbols on 155 dates.
+    dates = [D0 + dt.timedelta(days=i) for i in range(155)]
+    rows = [(d, f"S{s:02d}", 0) for d in dates for s in range(30)]
+    ft = spark.createDataFrame(rows, "date date, symbol string, label_up_down int")
+    folds = splits.time_splits(ft).orderBy("fold").collect()
+    assert [dates.index(f.val_date) for f in folds] == [25, 51, 77, 102, 128, 154]
+    assert [f.train_rows for f in folds] == [30 * i for i in (25, 51, 77, 102, 128, 154)]
+    assert all(f.val_rows == 30 for f in folds)
+
+
+def test_holdout_split_is_first_80_percent(spark, folder):
+    from tickwise.operators import splits
+    from tickwise.sources.panel import load_base_panel
+
+    ft = build_features(load_base_panel(spark, folder))
+    got = {(r.date, r.symbol): r.split for r in splits.holdout_split(ft).collect()}
+    keys = sorted(got)
+    cut = int(0.8 * len(keys))
+    assert all(got[k] == "train" for k in keys[:cut]) and all(got[k] == "test" for k in keys[cut:])
+
+
+def test_results_ignore_partitioning(spark, folder):
+    from tickwise.sources.panel import load_base_panel
+
+    def run(parts):
+        spark.conf.set("spark.sql.shuffle.partitions", str(parts))
+        base = load_base_panel(spark, folder)
+        return sorted(ind.adx(ind.rsi_wilder(base)).select("symbol", "date", "rsi_14", "adx").collect())
+
+    try:
+        a, b = run(3), run(17)
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", "8")
+    assert len(a) == len(b)
+    for x, y in zip(a, b):
+        assert x.symbol == y.symbol and x.date == y.date
+        assert (x.rsi_14 is None and y.rsi_14 is None) or x.rsi_14 == pytest.approx(y.rsi_14, rel=1e-12)
+        assert x.adx == pytest.approx(y.adx, rel=1e-12, abs=1e-12)
