@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 BUCKETS = 1024
-SMALL = 200_000
+SMALL = 1_000_000
 MAX_PASSES = 64
 
 
