@@ -208,7 +208,7 @@ def autocorr_summary(spark, folder):
     return timeseries.autocorr_summary(a, p)
 
 
-# Reference SQL (DuckDB, tables registered as views under their names).
+# Checking SQL: the same queries in DuckDB, tables registered as views under their names.
 
 RETURNS_CTE = f"""{BASE_PANEL_SQL},
 ret AS (

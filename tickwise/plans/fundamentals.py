@@ -37,7 +37,7 @@ def common_symbols(spark, folder):
     return fu.common_symbols(read_table(spark, folder, "daily_prices"), long_statements(spark, folder))
 
 
-# Reference SQL (DuckDB, tables registered as views under their names).
+# Checking SQL: the same queries in DuckDB, tables registered as views under their names.
 
 def _melt_sql(table: str, metrics: list[str], quarters: list[str], metric_type: str) -> str:
     names = ", ".join("'" + m.replace("'", "''") + "'" for m in metrics)

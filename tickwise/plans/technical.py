@@ -150,7 +150,7 @@ def trailing_period_bars(spark, folder, period: str = "1m"):
     return trend.trailing_period(_base(spark, folder), period).select(*PANEL_OUT)
 
 
-# Reference SQL (DuckDB, tables registered as views under their names).
+# Checking SQL: the same queries in DuckDB, tables registered as views under their names.
 
 BASE_PANEL_SQL = """
 base AS (
