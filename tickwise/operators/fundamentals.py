@@ -79,13 +79,16 @@ def metric_values(long: DataFrame) -> DataFrame:
 def fundamental_price_analysis(prices_q: DataFrame, long: DataFrame, metrics: list[str] | None = None) -> DataFrame:
     """Inner join of quarterly price means with one column per metric.
 
-    Pivot values are named up front (the kept metric list), so the pivot
-    needs no extra pass to discover them.  Rows and columns without any
-    value are left out.
+    Only metrics with at least one value become columns; their names (at
+    most the kept metric list) are looked up with one small distinct query
+    and handed to the pivot in the list's order.  Rows without any value are
+    left out as well.
     """
     metrics = metrics or BUSINESS_METRICS + FINANCE_METRICS
     vals = metric_values(long)
-    wide = vals.groupBy("symbol", "quarter").pivot("index", metrics).agg(F.first("value"))
+    present = {r[0] for r in vals.select("index").distinct().collect()}
+    names = [m for m in metrics if m in present]
+    wide = vals.groupBy("symbol", "quarter").pivot("index", names).agg(F.first("value"))
     return prices_q.join(wide, ["symbol", "quarter"], "inner")
 
 
