@@ -8,9 +8,13 @@ with ``below`` values under it:
 1. start from the group's [min, max];
 2. while a bracket holds more than ``small`` values (and lo < hi), count
    its values in ``buckets`` equal-width buckets - a grouped aggregate with
-   map-side combining - and shrink it to the buckets holding the two ranks,
-   using their own min and max;
-3. finally rank the few values left in each bracket with a window.
+   map-side combining.  If both ranks fall in one bucket the bracket shrinks
+   to that bucket's own min and max, at least ``buckets`` times narrower.
+   If they fall in two buckets the ranks are adjacent, so the lower value is
+   the max of the first bucket and the upper the min of the second: the
+   quantile is known and the bracket is closed;
+3. finally count the values left in each open bracket per distinct value
+   and rank those with a window, so a value repeated many times is one row.
 
 Every pass is a distributed aggregate; the driver only learns whether any
 bracket is still large.  The values are checkpointed once, since each pass
@@ -33,21 +37,42 @@ def _bucket(x, lo, hi, buckets):
 
 
 def _narrow(hist: DataFrame, keys: list[str]) -> DataFrame:
-    """New brackets from per-bucket counts, min and max, for the two target ranks."""
+    """New brackets from per-bucket counts, min and max, for the two target ranks.
+
+    ``done`` marks a bracket whose ranks fell in two buckets: then ``lo`` and
+    ``hi`` are the values of rank r1 and r2 themselves.
+    """
     w = Window.partitionBy(*keys).orderBy("_bk").rowsBetween(Window.unboundedPreceding, -1)
     h = hist.withColumn("_before", F.coalesce(F.sum("_c").over(w), F.lit(0)) + F.col("below"))
     h = h.withColumn("_after", F.col("_before") + F.col("_c"))
     has1 = (F.col("r1") >= F.col("_before")) & (F.col("r1") < F.col("_after"))
     has2 = (F.col("r2") >= F.col("_before")) & (F.col("r2") < F.col("_after"))
-    between = (F.col("_after") > F.col("r1")) & (F.col("_before") <= F.col("r2"))
-    return h.groupBy(*keys, "r1", "r2", "frac").agg(
-        F.min(F.when(has1, F.col("_mn"))).alias("lo"),
-        F.max(F.when(has2, F.col("_mx"))).alias("hi"),
+    g = h.groupBy(*keys, "r1", "r2", "frac").agg(
+        F.min(F.when(has1, F.col("_bk"))).alias("_b1"),
+        F.min(F.when(has2, F.col("_bk"))).alias("_b2"),
+        F.min(F.when(has1, F.col("_mn"))).alias("_mn1"),
+        F.max(F.when(has1, F.col("_mx"))).alias("_mx1"),
+        F.min(F.when(has2, F.col("_mn"))).alias("_mn2"),
+        F.max(F.when(has2, F.col("_mx"))).alias("_mx2"),
         F.min(F.when(has1, F.col("_before"))).alias("below"),
-        F.sum(F.when(between, F.col("_c")).otherwise(0)).alias("size"),
+        F.sum(F.when(has1, F.col("_c")).otherwise(0)).alias("_c1"),
+    )
+    split = F.col("_b1") != F.col("_b2")
+    return g.select(
+        *keys, "r1", "r2", "frac",
+        F.when(split, F.col("_mx1")).otherwise(F.col("_mn1")).alias("lo"),
+        F.when(split, F.col("_mn2")).otherwise(F.col("_mx2")).alias("hi"),
+        "below",
+        F.when(split, F.lit(0)).otherwise(F.col("_c1")).cast("long").alias("size"),
+        split.alias("done"),
     )
 
 
+def _holds(rank: str):
+    """The distinct value whose run of ranks [_first, _last) covers ``rank``."""
+    return (F.col(rank) >= F.col("_first")) & (F.col(rank) < F.col("_last"))
+
+
 def _attach(x: DataFrame, brackets: DataFrame, by: list[str]) -> DataFrame:
     """Rows with the brackets of their group (one row per group and quantile).
 
@@ -73,11 +98,12 @@ def exact_quantiles(df: DataFrame, value: str, qs: list[float], by: list[str] |
         (pos - F.floor(pos)).alias("frac"),
         F.lit(0).cast("long").alias("below"),
         F.col("_n").alias("size"),
+        F.lit(False).alias("done"),
     ).checkpoint()
     qtab = targets.select(*keys, "q")
     brackets = targets.drop("q")
     for _ in range(MAX_PASSES):
-        open_ = brackets.where((F.col("size") > small) & (F.col("lo") < F.col("hi")))
+        open_ = brackets.where(~F.col("done") & (F.col("size") > small) & (F.col("lo") < F.col("hi")))
         if open_.isEmpty():
             break
         done = brackets.join(open_.select(*keys), keys, "left_anti")
@@ -86,18 +112,22 @@ def exact_quantiles(df: DataFrame, value: str, qs: list[float], by: list[str] |
             F.count(F.lit(1)).alias("_c"), F.min("_x").alias("_mn"), F.max("_x").alias("_mx")
         )
         brackets = done.unionByName(_narrow(hist, keys).select(*done.columns)).checkpoint()
-    equal = brackets.where(F.col("lo") == F.col("hi")).select(*keys, F.col("lo").alias("value"))
-    rest = brackets.where(F.col("lo") < F.col("hi"))
+    closed = brackets.where(F.col("done") | (F.col("lo") == F.col("hi")))
+    known = closed.select(*keys, (F.col("lo") + F.col("frac") * (F.col("hi") - F.col("lo"))).alias("value"))
+    rest = brackets.where(~F.col("done") & (F.col("lo") < F.col("hi")))
     rows = _attach(x, rest, by).where((F.col("_x") >= F.col("lo")) & (F.col("_x") <= F.col("hi")))
-    # At most ``small`` values per bracket reach this window.
-    ranked = rows.withColumn("_rank", F.row_number().over(Window.partitionBy(*keys).orderBy("_x")) - 1 + F.col("below"))
+    # One row per distinct value left in a bracket (at most ``small`` of them).
+    counted = rows.groupBy(*keys, "r1", "r2", "frac", "below", "_x").agg(F.count(F.lit(1)).alias("_c"))
+    upto = Window.partitionBy(*keys).orderBy("_x").rowsBetween(Window.unboundedPreceding, -1)
+    first = F.coalesce(F.sum("_c").over(upto), F.lit(0)) + F.col("below")
+    ranked = counted.withColumn("_first", first).withColumn("_last", F.col("_first") + F.col("_c"))
     picked = ranked.groupBy(*keys).agg(
-        F.max(F.when(F.col("_rank") == F.col("r1"), F.col("_x"))).alias("_v1"),
-        F.max(F.when(F.col("_rank") == F.col("r2"), F.col("_x"))).alias("_v2"),
+        F.max(F.when(_holds("r1"), F.col("_x"))).alias("_v1"),
+        F.max(F.when(_holds("r2"), F.col("_x"))).alias("_v2"),
         F.first("frac").alias("frac"),
     )
     interp = picked.select(*keys, (F.col("_v1") + F.col("frac") * (F.col("_v2") - F.col("_v1"))).alias("value"))
-    return equal.unionByName(interp).join(qtab, keys).select(*by, "q", "value")
+    return known.unionByName(interp).join(qtab, keys).select(*by, "q", "value")
 
 
 def quantile_columns(df: DataFrame, value: str, qs: list[float], names: list[str], by: list[str] | None = None, **kw) -> DataFrame:
