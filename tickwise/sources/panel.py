@@ -48,13 +48,15 @@ def read_prices(spark: SparkSession, folder: str) -> DataFrame:
 def base_panel(prices: DataFrame, cluster: bool = True) -> DataFrame:
     """Repeated rows once; rows with a null key, price or volume dropped.
 
-    Rows equal in (symbol, date) are copies, so one per key is kept.  With
-    ``cluster`` the panel is hash-partitioned by symbol before the
-    de-duplication: the aggregate then needs no exchange of its own and every
-    later per-symbol window reuses the same partitioning, so the whole chain
-    costs one shuffle.  Market-wide statistics pass ``cluster=False`` to
-    de-duplicate on the (symbol, date) hash instead, which spreads a hot
-    symbol over many tasks.
+    Rows equal in (symbol, date) are copies, so one per key is kept.  The
+    de-duplication is an aggregate that combines map-side: each input task
+    sends at most one row per (symbol, date), so even a key copied into a
+    large share of the rows reaches the shuffle collapsed.  With ``cluster``
+    the de-duplicated panel is then hash-partitioned by symbol, and every
+    later per-symbol window reuses that partitioning.  A symbol holds one row
+    per trading day, so its window partition is bounded by the calendar, not
+    by the size of the panel.  Market-wide statistics pass ``cluster=False``
+    and keep the (symbol, date) hash partitioning of the de-duplication.
     """
     df = prices.where(
         F.col("date").isNotNull()
@@ -64,10 +66,8 @@ def base_panel(prices: DataFrame, cluster: bool = True) -> DataFrame:
         & F.col("high").isNotNull()
         & F.col("low").isNotNull()
         & F.col("close").isNotNull()
-    )
-    if cluster:
-        df = df.repartition("symbol")
-    return df.dropDuplicates(["symbol", "date"])
+    ).dropDuplicates(["symbol", "date"])
+    return df.repartition("symbol") if cluster else df
 
 
 def load_base_panel(spark: SparkSession, folder: str, cluster: bool = True) -> DataFrame:
