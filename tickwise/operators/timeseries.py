@@ -16,6 +16,9 @@ from pyspark.sql.functions import pandas_udf
 from pyspark.sql.types import ArrayType, DoubleType
 
 from tickwise.functions.columns import safe_corr, safe_div
+from tickwise.session import send_by_value
+
+send_by_value(__name__)
 
 MAX_LAGS = 50
 

@@ -10,9 +10,11 @@ private temporary folder.
 from __future__ import annotations
 
 import os
+import sys
 import tempfile
 import uuid
 
+from pyspark import cloudpickle
 from pyspark.sql import SparkSession
 
 CHECKPOINT_KEY = "spark.checkpoint.dir"
@@ -64,3 +66,14 @@ def work_dir(spark: SparkSession, name: str) -> str:
     if path.startswith("/"):
         os.makedirs(path, exist_ok=True)
     return path
+
+
+def send_by_value(module_name: str) -> None:
+    """Pickle the functions of a module by value when Spark ships them.
+
+    Pandas UDFs and ``mapInPandas`` functions that call helpers of this
+    package would otherwise be pickled as references the Python workers must
+    import; by value, the workers need only NumPy and pandas, whether or not
+    the package is installed on the executors.
+    """
+    cloudpickle.register_pickle_by_value(sys.modules[module_name])
