@@ -100,3 +100,43 @@ def test_attributions_add_up_to_margin(spark):
     j = per_row.join(margin, ["symbol", "date"])
     bad = j.where(F.abs(F.col("total") - F.col("margin")) > 1e-6 * F.greatest(F.lit(1.0), F.abs("margin"))).count()
     assert j.count() == df.count() and bad == 0
+
+
+WORKER_SCRIPT = """
+import sys
+sys.path.insert(0, sys.argv[1])
+import numpy as np
+import pandas as pd
+from tickwise.operators.explain import prepare_trees, shap_values
+from tickwise.session import local_session
+
+trees = prepare_trees(TREES)
+spark = local_session(2, "by-value")
+x = np.random.default_rng(1).normal(size=(20, 3))
+df = spark.createDataFrame([(i, [float(v) for v in row]) for i, row in enumerate(x)], "i int, x array<double>")
+
+def attribute(batches):
+    for b in batches:
+        phi, _ = shap_values(np.vstack(b["x"].to_numpy()), trees)
+        yield pd.DataFrame({"i": b["i"], "total": phi.sum(axis=1)})
+
+got = {r.i: r.total for r in df.mapInPandas(attribute, "i int, total double").collect()}
+phi, _ = shap_values(x, trees)
+assert all(abs(got[i] - phi[i].sum()) < 1e-12 for i in range(len(x)))
+print("same")
+"""
+
+
+def test_worker_functions_run_without_the_package_installed():
+    # Started from a folder where the package cannot be imported, as on
+    # executors that did not get it installed.
+    import subprocess
+    import sys
+
+    root = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
+    here = tempfile.mkdtemp(prefix="by-value-")
+    env = {k: v for k, v in os.environ.items() if k != "PYTHONPATH"}
+    script = f"TREES = {TREES!r}\n" + WORKER_SCRIPT
+    done = subprocess.run([sys.executable, "-c", script, root], cwd=here, env=env, capture_output=True, text=True, timeout=600)
+    assert done.returncode == 0, done.stderr[-3000:]
+    assert done.stdout.strip().endswith("same")
