@@ -34,3 +34,15 @@ def test_dashboard_matches_sql(spark, folder, odd_folder):
     for f in (folder, odd_folder):
         df = dashboard.report(__import__("tickwise.sources.panel", fromlist=["x"]).load_base_panel(spark, f), "1m")
         assert_same(df, f, dashboard.DASHBOARD_REPORT_SQL, ["symbol", "date"], rel=1e-7, abs_=1e-7)
+
+
+def test_dashboard_export_holds_every_row(spark, folder):
+    import tempfile
+
+    from tickwise.plans import dashboard
+
+    out_dir = tempfile.mkdtemp(prefix="dashboard-") + "/report"
+    df = dashboard.dashboard_report(spark, folder, "all", out_dir=out_dir)
+    back = spark.read.option("header", True).csv(out_dir)
+    assert back.columns == df.columns
+    assert back.count() == df.count() > 0

@@ -67,7 +67,9 @@ def kpis(base: DataFrame, period: str) -> DataFrame:
 def dashboard_report(spark: SparkSession, folder: str, period: str = "1m", out_dir: str | None = None):
     """Dashboard rows per symbol for a period, exported as headed CSV."""
     out = report(load_base_panel(spark, folder), period).checkpoint()
-    write_csv(out, out_dir or work_dir(spark, f"dashboard-{period}"))
+    # One row per bar of the period, so the whole panel for "all": written
+    # by every task, not gathered into one file.
+    write_csv(out, out_dir or work_dir(spark, f"dashboard-{period}"), single_file=False)
     return out
 
 
