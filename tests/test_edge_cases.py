@@ -1,6 +1,7 @@
 """Hand-worked cases for indicators, labels, metrics and the backtest."""
 
 import datetime as dt
+import re
 
 import pytest
 from pyspark.sql import functions as F
@@ -145,7 +146,12 @@ def test_feature_table_matches_separate_indicators(spark, folder):
             if r[c] is not None:
                 assert g[c] == pytest.approx(r[c], rel=1e-9, abs=1e-9), c
     plan = build_features(base)._jdf.queryExecution().executedPlan().toString()
-    assert plan.count("Exchange") == 1 and plan.count("Sort [") <= 2
+    exchanges = [line for line in plan.split("\n") if "Exchange " in line]
+    # The de-duplication shuffles on (symbol, date) after combining map-side;
+    # one shuffle by symbol alone then serves every window of the chain.
+    assert len(exchanges) == 2 and plan.count("Sort [") <= 2
+    assert sum(bool(re.search(r"hashpartitioning\(symbol#\d+, \d+\)", e)) for e in exchanges) == 1
+    assert sum(bool(re.search(r"hashpartitioning\(symbol#\d+, date#\d+, \d+\)", e)) for e in exchanges) == 1
 
 
 def test_fold_indices_for_155_dates(spark):
