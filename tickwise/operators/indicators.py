@@ -10,6 +10,8 @@ Recursive averages go through :mod:`tickwise.operators.recurrence`.
 
 from __future__ import annotations
 
+from dataclasses import dataclass, field
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -65,6 +67,34 @@ def _smooth(df: DataFrame, specs: list[Smooth], key: str, order: Order, block: i
     return smooth(df, specs, [key], order_cols(order), size=block, keep_blocks=True)
 
 
+@dataclass
+class Part:
+    """One smoothing pass of a recursive indicator.
+
+    ``prepare`` and ``finish`` are column steps applied in order before and
+    after the pass; ``temp`` names helper columns dropped after ``finish``.
+    Parts of different indicators can share one pass (:func:`run_parts`),
+    which saves the pass's three window layers for every indicator added.
+    """
+
+    specs: list[Smooth]
+    prepare: list[dict[str, Column]] = field(default_factory=list)
+    finish: list[dict[str, Column]] = field(default_factory=list)
+    temp: list[str] = field(default_factory=list)
+
+
+def run_parts(df: DataFrame, parts: list[Part], key: str = KEY, order: Order = ORDER, block: int | None = None) -> DataFrame:
+    """Prepare every part, smooth all their recurrences in one pass, then finish them."""
+    for p in parts:
+        for step in p.prepare:
+            df = df.withColumns(step)
+    df = _smooth(df, [s for p in parts for s in p.specs], key, order, block)
+    for p in parts:
+        for step in p.finish:
+            df = df.withColumns(step)
+    return df.drop(*[c for p in parts for c in p.temp])
+
+
 # ---------------------------------------------------------------- averages
 
 
@@ -100,17 +130,20 @@ def ema_recursive(df, spans=(12, 26), prefix="ema_", col="close", mask=True, key
     return df.withColumns(out).drop(*[f"_r{prefix}{s}" for s in spans])
 
 
-def ema_adjusted(df, spans=(12, 26), prefix="ema_", col="close", key=KEY, order=ORDER, block=None):
-    """Bias-adjusted EMA: sum b^i x[k-i] / sum b^i over the rows so far."""
-    df = ensure_rn(df, key, order)
+def ema_adjusted_part(spans=(12, 26), prefix="ema_", col="close") -> Part:
     specs = [Smooth(f"_n{prefix}{s}", F.col(col), 1.0 - _alpha(s)) for s in spans]
-    df = _smooth(df, specs, key, order, block)
     out = {}
     for s in spans:
         b = 1.0 - _alpha(s)
         den = (F.lit(1.0) - F.pow(F.lit(b), F.col(RN).cast("double"))) / F.lit(1.0 - b)
         out[f"{prefix}{s}"] = F.col(f"_n{prefix}{s}") / den
-    return df.withColumns(out).drop(*[f"_n{prefix}{s}" for s in spans])
+    return Part(specs, finish=[out], temp=[f"_n{prefix}{s}" for s in spans])
+
+
+def ema_adjusted(df, spans=(12, 26), prefix="ema_", col="close", key=KEY, order=ORDER, block=None):
+    """Bias-adjusted EMA: sum b^i x[k-i] / sum b^i over the rows so far."""
+    df = ensure_rn(df, key, order)
+    return run_parts(df, [ema_adjusted_part(spans, prefix, col)], key, order, block)
 
 
 # --------------------------------------------------------------------- RSI
@@ -120,25 +153,28 @@ def _change(key, order):
     return F.coalesce(F.col("close") - prev("close", 1, key, order), F.lit(0.0))
 
 
-def rsi_wilder(df, periods=(14, 21), prefix="rsi_", key=KEY, order=ORDER, block=None):
-    """Wilder RSI: gains and losses smoothed with factor (n-1)/n from zero.
-
-    100 - 100/(1 + G/L), 100 when L is 0; NULL before row n.
-    """
-    df = ensure_rn(df, key, order).withColumn("_chg", _change(key, order))
+def rsi_wilder_part(periods=(14, 21), prefix="rsi_", key=KEY, order=ORDER) -> Part:
     gain = F.greatest(F.col("_chg"), F.lit(0.0))
     loss = F.greatest(-F.col("_chg"), F.lit(0.0))
     specs = []
     for n in periods:
         specs += [Smooth(f"_g{n}", gain / F.lit(float(n)), (n - 1.0) / n), Smooth(f"_l{n}", loss / F.lit(float(n)), (n - 1.0) / n)]
-    df = _smooth(df, specs, key, order, block)
     out = {}
     for n in periods:
         g, l = F.col(f"_g{n}"), F.col(f"_l{n}")
         value = F.when(l == 0, F.lit(100.0)).otherwise(F.lit(100.0) - F.lit(100.0) / (F.lit(1.0) + g / l))
         out[f"{prefix}{n}"] = F.when(F.col(RN) >= n, value)
-    drop = [c for n in periods for c in (f"_g{n}", f"_l{n}")] + ["_chg"]
-    return df.withColumns(out).drop(*drop)
+    temp = [c for n in periods for c in (f"_g{n}", f"_l{n}")] + ["_chg"]
+    return Part(specs, prepare=[{"_chg": _change(key, order)}], finish=[out], temp=temp)
+
+
+def rsi_wilder(df, periods=(14, 21), prefix="rsi_", key=KEY, order=ORDER, block=None):
+    """Wilder RSI: gains and losses smoothed with factor (n-1)/n from zero.
+
+    100 - 100/(1 + G/L), 100 when L is 0; NULL before row n.
+    """
+    df = ensure_rn(df, key, order)
+    return run_parts(df, [rsi_wilder_part(periods, prefix, key, order)], key, order, block)
 
 
 def rsi_simple(df, n=14, name="rsi_14", key=KEY, order=ORDER):
@@ -158,6 +194,23 @@ def rsi_simple(df, n=14, name="rsi_14", key=KEY, order=ORDER):
 # -------------------------------------------------------------------- MACD
 
 
+def macd_seeded_parts(fast=12, slow=26, signal=9) -> tuple[Part, Part]:
+    """The two passes of :func:`macd_seeded`: the averages, then the signal."""
+    first = Part(
+        [recursive_ema_spec("_ef", F.col("close"), fast), recursive_ema_spec("_es", F.col("close"), slow)],
+        finish=[{"macd": F.when(F.col(RN) >= slow, F.col("_ef") - F.col("_es"))}],
+    )
+    a = _alpha(signal)
+    u = F.when(F.col(RN) == slow, F.col("macd")).when(F.col(RN) > slow, F.col("macd") * F.lit(a)).otherwise(F.lit(0.0))
+    shown = F.col(RN) >= slow + signal - 1
+    second = Part(
+        [Smooth("_sig", u, 1.0 - a)],
+        finish=[{"macd_signal": F.when(shown, F.col("_sig")), "macd_diff": F.when(shown, F.col("macd") - F.col("_sig"))}],
+        temp=["_ef", "_es", "_sig"],
+    )
+    return first, second
+
+
 def macd_seeded(df, fast=12, slow=26, signal=9, key=KEY, order=ORDER, block=None):
     """MACD of recursive averages, masked during warm-up.
 
@@ -165,15 +218,9 @@ def macd_seeded(df, fast=12, slow=26, signal=9, key=KEY, order=ORDER, block=None
     seeded on row ``slow`` and shown from row ``slow + signal - 1``.
     """
     df = ensure_rn(df, key, order)
-    df = _smooth(df, [recursive_ema_spec("_ef", F.col("close"), fast), recursive_ema_spec("_es", F.col("close"), slow)], key, order, block)
-    df = df.withColumn("macd", F.when(F.col(RN) >= slow, F.col("_ef") - F.col("_es")))
-    a = _alpha(signal)
-    u = F.when(F.col(RN) == slow, F.col("macd")).when(F.col(RN) > slow, F.col("macd") * F.lit(a)).otherwise(F.lit(0.0))
-    df = _smooth(df, [Smooth("_sig", u, 1.0 - a)], key, order, block)
-    shown = F.col(RN) >= slow + signal - 1
-    return df.withColumns(
-        {"macd_signal": F.when(shown, F.col("_sig")), "macd_diff": F.when(shown, F.col("macd") - F.col("_sig"))}
-    ).drop("_ef", "_es", "_sig")
+    first, second = macd_seeded_parts(fast, slow, signal)
+    df = run_parts(df, [first], key, order, block)
+    return run_parts(df, [second], key, order, block)
 
 
 def macd_from_start(df, fast=12, slow=26, signal=9, names=("macd", "macd_signal", "macd_hist"), key=KEY, order=ORDER, block=None):
@@ -222,45 +269,55 @@ def stochastic(df, n=14, d=3, key=KEY, order=ORDER):
     return df.drop("_lo", "_hi")
 
 
-def adx(df, n=14, name="adx", key=KEY, order=ORDER, block=None):
-    """Wilder's average directional index, 0 during the 2n-1 warm-up rows.
-
-    True range and directional moves from row 2; their Wilder sums are
-    seeded on row n+1 with the plain sum of rows 2..n+1; ADX is seeded on
-    row 2n with the mean DX of rows n+1..2n.
-    """
-    df = ensure_rn(df, key, order)
+def adx_parts(n=14, name="adx", key=KEY, order=ORDER) -> tuple[Part, Part]:
+    """The two passes of :func:`adx`: the Wilder sums, then the ADX itself."""
     pc, ph, pl = prev("close", 1, key, order), prev("high", 1, key, order), prev("low", 1, key, order)
     up = F.col("high") - ph
     down = pl - F.col("low")
-    df = df.withColumns(
-        {
-            "_tr": F.coalesce(F.greatest(F.col("high"), pc) - F.least(F.col("low"), pc), F.lit(0.0)),
-            "_pdm": F.coalesce(F.when((up > down) & (up > 0), up).otherwise(F.lit(0.0)), F.lit(0.0)),
-            "_mdm": F.coalesce(F.when((down > up) & (down > 0), down).otherwise(F.lit(0.0)), F.lit(0.0)),
-        }
-    )
-    df = df.withColumns({c: F.when(F.col(RN) >= 2, F.col(c)).otherwise(F.lit(0.0)) for c in ("_tr", "_pdm", "_mdm")})
+    moves = {
+        "_tr": F.coalesce(F.greatest(F.col("high"), pc) - F.least(F.col("low"), pc), F.lit(0.0)),
+        "_pdm": F.coalesce(F.when((up > down) & (up > 0), up).otherwise(F.lit(0.0)), F.lit(0.0)),
+        "_mdm": F.coalesce(F.when((down > up) & (down > 0), down).otherwise(F.lit(0.0)), F.lit(0.0)),
+    }
+    from_row_2 = {c: F.when(F.col(RN) >= 2, F.col(c)).otherwise(F.lit(0.0)) for c in ("_tr", "_pdm", "_mdm")}
     seed_w = trailing(n, key, order)
     b = (n - 1.0) / n
 
     def seeded(c):
         return F.when(F.col(RN) == n + 1, F.sum(c).over(seed_w)).when(F.col(RN) > n + 1, F.col(c)).otherwise(F.lit(0.0))
 
-    df = _smooth(df, [Smooth("_str", seeded("_tr"), b), Smooth("_sp", seeded("_pdm"), b), Smooth("_sm", seeded("_mdm"), b)], key, order, block)
     pdi = F.coalesce(safe_div(F.lit(100.0) * F.col("_sp"), F.col("_str")), F.lit(0.0))
     mdi = F.coalesce(safe_div(F.lit(100.0) * F.col("_sm"), F.col("_str")), F.lit(0.0))
-    df = df.withColumns({"_pdi": pdi, "_mdi": mdi})
     dx = F.coalesce(safe_div(F.lit(100.0) * F.abs(F.col("_pdi") - F.col("_mdi")), F.col("_pdi") + F.col("_mdi")), F.lit(0.0))
-    df = df.withColumn("_dx", F.when(F.col(RN) >= n + 1, dx).otherwise(F.lit(0.0)))
+    first = Part(
+        [Smooth("_str", seeded("_tr"), b), Smooth("_sp", seeded("_pdm"), b), Smooth("_sm", seeded("_mdm"), b)],
+        prepare=[moves, from_row_2],
+        finish=[{"_pdi": pdi, "_mdi": mdi}, {"_dx": F.when(F.col(RN) >= n + 1, dx).otherwise(F.lit(0.0))}],
+    )
     u = (
         F.when(F.col(RN) == 2 * n, F.avg("_dx").over(seed_w))
         .when(F.col(RN) > 2 * n, F.col("_dx") / F.lit(float(n)))
         .otherwise(F.lit(0.0))
     )
-    df = _smooth(df, [Smooth("_adx", u, b)], key, order, block)
-    df = df.withColumn(name, F.when(F.col(RN) >= 2 * n, F.col("_adx")).otherwise(F.lit(0.0)))
-    return df.drop("_tr", "_pdm", "_mdm", "_str", "_sp", "_sm", "_pdi", "_mdi", "_dx", "_adx")
+    second = Part(
+        [Smooth("_adx", u, b)],
+        finish=[{name: F.when(F.col(RN) >= 2 * n, F.col("_adx")).otherwise(F.lit(0.0))}],
+        temp=["_tr", "_pdm", "_mdm", "_str", "_sp", "_sm", "_pdi", "_mdi", "_dx", "_adx"],
+    )
+    return first, second
+
+
+def adx(df, n=14, name="adx", key=KEY, order=ORDER, block=None):
+    """Wilder's average directional index, 0 during the 2n-1 warm-up rows.
+
+    True range and directional moves from row 2; their Wilder sums are
+    seeded on row n+1 with the plain sum of rows 2..n+1; ADX is seeded on
+    row 2n with the mean DX of rows n+1..2n.
+    """
+    df = ensure_rn(df, key, order)
+    first, second = adx_parts(n, name, key, order)
+    df = run_parts(df, [first], key, order, block)
+    return run_parts(df, [second], key, order, block)
 
 
 # ------------------------------------------------ returns, volume, momentum

@@ -37,7 +37,8 @@ def build_features(base: DataFrame, warm_up: int = WARM_UP) -> DataFrame:
 
     After the row number, every window is ordered by (block, date) and every
     recurrence shares one block length, so the whole chain sorts each
-    symbol's rows twice and shuffles once.
+    symbol's rows twice and shuffles by symbol once; the recursive features
+    need two smoothing passes of three window layers each.
     """
     df = ind.ensure_rn(base)
     df = df.withColumn("_n", F.count(F.lit(1)).over(Window.partitionBy("symbol")))
@@ -50,10 +51,14 @@ def build_features(base: DataFrame, warm_up: int = WARM_UP) -> DataFrame:
     df = ind.stochastic(df, order=o)
     df = ind.advanced_features(df, order=o)
     df = ind.forward_labels(df, 1, order=o)
-    df = ind.ema_adjusted(df, (12, 26), order=o, block=size)
-    df = ind.rsi_wilder(df, (14, 21), order=o, block=size)
-    df = ind.macd_seeded(df, order=o, block=size)
-    df = ind.adx(df, order=o, block=size)
+    # The recursive features in two smoothing passes: the averages, RSI
+    # sums, MACD averages and ADX sums first; then the MACD signal and the
+    # ADX, which smooth results of the first pass.
+    macd_first, macd_second = ind.macd_seeded_parts()
+    adx_first, adx_second = ind.adx_parts(order=o)
+    first = [ind.ema_adjusted_part((12, 26)), ind.rsi_wilder_part((14, 21), order=o), macd_first, adx_first]
+    df = ind.run_parts(df, first, order=o, block=size)
+    df = ind.run_parts(df, [macd_second, adx_second], order=o, block=size)
     out = df.where((F.col(RN) >= warm_up) & (F.col(RN) < F.col("_n")))
     return out.select(*FEATURE_TABLE_COLUMNS)
 
