@@ -87,6 +87,8 @@ def exact_quantiles(df: DataFrame, value: str, qs: list[float], by: list[str] |
     """One row per group and quantile: ``q`` and ``value`` (NULL values are skipped)."""
     by = list(by or [])
     keys = [*by, "_qi"]
+    # Checkpointed first so the counts, every pass and the final ranking see
+    # the same values even when ``df`` is not deterministic.
     x = df.select(*by, F.col(value).cast("double").alias("_x")).where(F.col("_x").isNotNull()).checkpoint()
     stats = x.groupBy(*by).agg(F.count(F.lit(1)).alias("_n"), F.min("_x").alias("lo"), F.max("_x").alias("hi"))
     targets = stats.select(*by, "_n", "lo", "hi", F.posexplode(F.array(*[F.lit(float(q)) for q in qs])).alias("_qi", "q"))
