@@ -23,18 +23,18 @@ send_by_value(__name__)
 MAX_LAGS = 50
 
 
-def _lag_sums(df: DataFrame, value: str, key: str, order: str, max_lags: int) -> DataFrame:
+def _lag_sums(df: DataFrame, value: str, keys: list[str], order: str, max_lags: int) -> DataFrame:
     """Per key: n and the sums of (x_t - m)(x_{t-k} - m) for k = 0..max_lags."""
-    s = df.where(F.col(value).isNotNull()).select(key, order, F.col(value).cast("double").alias("x"))
-    s = s.withColumn("_dev", F.col("x") - F.avg("x").over(Window.partitionBy(key)))
-    w = Window.partitionBy(key).orderBy(order)
+    s = df.where(F.col(value).isNotNull()).select(*keys, order, F.col(value).cast("double").alias("x"))
+    s = s.withColumn("_dev", F.col("x") - F.avg("x").over(Window.partitionBy(*keys)))
+    w = Window.partitionBy(*keys).orderBy(order)
     lags = {f"_p{k}": F.col("_dev") * F.lag("_dev", k).over(w) for k in range(1, max_lags + 1)}
     s = s.withColumns(lags)
     sums = [F.sum(F.col("_dev") * F.col("_dev")).alias("_p0")] + [
         F.coalesce(F.sum(f"_p{k}"), F.lit(0.0)).alias(f"_p{k}") for k in range(1, max_lags + 1)
     ]
-    agg = s.groupBy(key).agg(F.count(F.lit(1)).alias("n"), *sums)
-    return agg.select(key, "n", F.array(*[F.col(f"_p{k}") for k in range(max_lags + 1)]).alias("sums"))
+    agg = s.groupBy(*keys).agg(F.count(F.lit(1)).alias("n"), *sums)
+    return agg.select(*keys, "n", F.array(*[F.col(f"_p{k}") for k in range(max_lags + 1)]).alias("sums"))
 
 
 def _drop_first(df: DataFrame, key: str, order: str) -> DataFrame:
@@ -46,23 +46,18 @@ def acf(df: DataFrame, series: dict[str, str], key="symbol", order="date", max_l
     """Autocorrelation per key and series up to lag min(max_lags, n // 4).
 
     ``series`` maps an output label to a column; each series loses the key's
-    first row, and NULL values are skipped.
+    first row, and NULL values are skipped.  The series are stacked into one
+    long table first, so a single pass over the key's partitioning serves
+    all of them (windows by key and series).
     """
     body = _drop_first(df, key, order)
-    parts = []
-    for label, col in series.items():
-        sums = _lag_sums(body, col, key, order, max_lags)
-        nl = F.least(F.lit(max_lags), F.floor(F.col("n") / 4)).cast("int")
-        ex = sums.select(key, nl.alias("nl"), F.col("sums")[0].alias("_d"), F.posexplode("sums").alias("lag", "s"))
-        ex = ex.where(F.col("lag") <= F.col("nl"))
-        parts.append(
-            ex.select(key, F.lit(label).alias("series"), F.col("lag").cast("int").alias("lag"),
-                      F.when(F.col("_d") != 0, F.col("s") / F.col("_d")).alias("acf"))
-        )
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    stacked = F.array(*[F.struct(F.lit(label).alias("series"), F.col(col).cast("double").alias("x")) for label, col in series.items()])
+    long = body.select(key, order, F.explode(stacked).alias("_s")).select(key, order, "_s.series", "_s.x")
+    sums = _lag_sums(long, "x", [key, "series"], order, max_lags)
+    nl = F.least(F.lit(max_lags), F.floor(F.col("n") / 4)).cast("int")
+    ex = sums.select(key, "series", nl.alias("nl"), F.col("sums")[0].alias("_d"), F.posexplode("sums").alias("lag", "s"))
+    ex = ex.where(F.col("lag") <= F.col("nl"))
+    return ex.select(key, "series", F.col("lag").cast("int").alias("lag"), F.when(F.col("_d") != 0, F.col("s") / F.col("_d")).alias("acf"))
 
 
 @pandas_udf(ArrayType(DoubleType()))
@@ -92,7 +87,7 @@ def _yule_walker_pacf(sums: pd.Series, n: pd.Series, nlags: pd.Series) -> pd.Ser
 def pacf(df: DataFrame, value: str, key="symbol", order="date", max_lags=MAX_LAGS) -> DataFrame:
     """Partial autocorrelation by Yule-Walker with autocovariances over n - k."""
     body = _drop_first(df, key, order)
-    sums = _lag_sums(body, value, key, order, max_lags)
+    sums = _lag_sums(body, value, [key], order, max_lags)
     nl = F.least(F.lit(max_lags), F.floor(F.col("n") / 4)).cast("int")
     solved = sums.select(key, _yule_walker_pacf(F.col("sums"), F.col("n"), nl).alias("p"))
     return solved.select(key, F.posexplode("p").alias("lag", "pacf")).select(key, F.col("lag").cast("int").alias("lag"), "pacf")
