@@ -8,18 +8,24 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyarrow import fs
+from pyspark.sql import DataFrame, SparkSession
 
 from tickwise.session import checkpoint_dir
 
 
+def new_folder(spark: SparkSession, name: str) -> str:
+    """A path in the shared folder that nothing uses yet."""
+    return f"{checkpoint_dir(spark).rstrip('/')}/{name}-{uuid.uuid4().hex}"
+
+
 def stored(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` as Parquet to the shared folder and read it back.
 
     This cuts the lineage like a checkpoint, keeps the columns prunable and
     survives lost executors.
     """
-    path = f"{checkpoint_dir(df.sparkSession).rstrip('/')}/{name}-{uuid.uuid4().hex}"
+    path = new_folder(df.sparkSession, name)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
@@ -41,3 +47,10 @@ def slices(batches: Iterator[pa.RecordBatch], column: str, most: int) -> Iterato
 def filled(texts: pa.Array) -> pa.Array:
     """Texts with missing ones as empty strings."""
     return pc.fill_null(texts, "")
+
+
+def open_store(folder: str) -> tuple[fs.FileSystem, str]:
+    """The file system of a path or URL, and the path on it; for tasks that read or write files themselves."""
+    if "://" in folder or folder.startswith("file:"):
+        return fs.FileSystem.from_uri(folder)
+    return fs.LocalFileSystem(), folder

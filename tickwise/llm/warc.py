@@ -33,12 +33,11 @@ import zlib
 from urllib.parse import urlsplit
 
 import pyarrow as pa
-from pyarrow import dataset, fs
+from pyarrow import dataset
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickwise.llm.tables import stored
-from tickwise.session import checkpoint_dir
+from tickwise.llm.tables import new_folder, open_store, stored
 
 ARCHIVE_BYTES = 256 * 1024 * 1024
 BLOCK_CAPTURES = 3000
@@ -128,15 +127,11 @@ def parse(member: bytes) -> dict:
     }
 
 
-def _open(folder: str) -> tuple[fs.FileSystem, str]:
-    return fs.FileSystem.from_uri(folder) if "://" in folder or folder.startswith("file:") else (fs.LocalFileSystem(), folder)
-
-
 def write_archives(pages: DataFrame, folder: str) -> DataFrame:
     """Write pages of (page_id, url, html) to archives under ``folder``; one row per capture."""
 
     def write(batches):
-        store, path = _open(folder)
+        store, path = open_store(folder)
         store.create_dir(path, recursive=True)
         out, name, at = None, "", 0
         try:
@@ -177,7 +172,7 @@ def write_index(captures: DataFrame, folder: str) -> DataFrame:
     """Write the captures, sorted by URL key, as compressed blocks; returns the directory, one row per block."""
 
     def write(batches):
-        store, path = _open(folder)
+        store, path = open_store(folder)
         store.create_dir(path, recursive=True)
         name, at, lines = f"{uuid.uuid4().hex}.cdx.gz", 0, []
         with store.open_output_stream(posixpath.join(path, name), compression=None) as out:
@@ -224,7 +219,7 @@ class Archive:
 
         def search(batches):
             """The blocks in which each key may lie."""
-            store, path = _open(directory)
+            store, path = open_store(directory)
             blocks = sorted(dataset.dataset(path, filesystem=store, format="parquet").to_table().to_pylist(), key=lambda b: b["first"])
             firsts = [b["first"] for b in blocks]
             for batch in batches:
@@ -240,7 +235,7 @@ class Archive:
 
         def read(batches):
             """Records of the wanted keys, block by block; rows come sorted by block."""
-            store, path = _open(folder)
+            store, path = open_store(folder)
             current, lines, files = None, {}, {}
             for batch in batches:
                 records, held = [], 0
@@ -275,5 +270,5 @@ class Archive:
 def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
     """Archive every page, then look every URL up again and describe the records found."""
     pages = spark.read.parquet(f"{folder}/pages.parquet")
-    archive = Archive.write(pages, f"{checkpoint_dir(spark).rstrip('/')}/warc-{uuid.uuid4().hex}")
+    archive = Archive.write(pages, new_folder(spark, "warc"))
     return archive.lookup(pages).select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
