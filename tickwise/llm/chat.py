@@ -65,26 +65,32 @@ def threads(rows: DataFrame) -> DataFrame:
     )
 
 
-def _joined(rows: DataFrame, level: DataFrame) -> DataFrame:
-    """Follow ``up`` one level: adds the ancestor's own pointer, depth and score."""
+def _doubled(level: DataFrame) -> DataFrame:
+    """Let every pointer skip to the ancestor's own ancestor; finished messages stay as they are."""
     step = level.select(
         F.col("conv_id").alias("c"), F.col("node").alias("n"), F.col("up").alias("up2"),
         F.col("depth").alias("depth2"), F.col("total").alias("total2"),
     )
-    return rows.join(step, (F.col("c") == F.col("conv_id")) & (F.col("n") == F.col("up")), "left")
+    moved = (
+        level.where("up is not null")
+        .join(step, (F.col("c") == F.col("conv_id")) & (F.col("n") == F.col("up")), "left")
+        .select(
+            "conv_id", "node", F.col("up2").alias("up"),
+            (F.col("depth") + F.coalesce("depth2", F.lit(0))).alias("depth"),
+            (F.col("total") + F.coalesce("total2", F.lit(0.0))).alias("total"),
+        )
+    )
+    return level.where("up is null").unionByName(moved)
 
 
 def paths(messages: DataFrame, branches: int = 1) -> DataFrame:
     """The best root-to-leaf paths: rows of (conv_id, branch, node, depth), roots at depth 1."""
-    level = messages.select("conv_id", "node", F.col("parent").alias("up"), F.lit(1).cast("long").alias("depth"), F.col("score").alias("total"))
+    level = messages.select(
+        "conv_id", "node", F.col("parent").alias("up"), F.lit(1).cast("long").alias("depth"), F.col("score").alias("total")
+    )
     levels, open_before = [stored(level, "ancestors")], None
     while (still_open := levels[-1].where("up is not null").count()) and still_open != open_before:
-        level = _joined(levels[-1], levels[-1]).select(
-            "conv_id", "node", F.col("up2").alias("up"),
-            (F.col("depth") + F.coalesce("depth2", F.lit(0))).alias("depth"),
-            (F.col("total") + F.coalesce("total2", F.lit(0.0))).alias("total"),
-        )
-        levels.append(stored(level, "ancestors"))
+        levels.append(stored(_doubled(levels[-1]), "ancestors"))
         open_before = still_open
     whole = levels[-1].where("up is null").select("conv_id", "node", "depth", "total")
     parents = levels[0].select("conv_id", F.col("up").alias("node")).distinct()
@@ -100,7 +106,7 @@ def paths(messages: DataFrame, branches: int = 1) -> DataFrame:
     members = chosen.select("conv_id", "branch", "node")
     for level in reversed(levels[:-1]):
         members = (
-            members.join(level.select("conv_id", "node", "up"), ["conv_id", "node"])
+            members.join(level.where("up is not null").select("conv_id", "node", "up"), ["conv_id", "node"], "left")
             .select("conv_id", "branch", F.explode(F.array("node", "up")).alias("node"))
             .where("node is not null")
         )
