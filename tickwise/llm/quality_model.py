@@ -131,9 +131,9 @@ def statistics(docs: DataFrame, key: str = "doc_id") -> DataFrame:
 def train(stats: DataFrame, labels: DataFrame, key: str = "doc_id", label: str = "quality", max_rows: int = MAX_ROWS) -> Trees:
     """Fit on at most ``max_rows`` labelled rows; labels may be a subset of the documents."""
     known = labels.select(key, F.col(label).cast("double").alias("y")).where("y is not null")
-    rows = stats.join(known, key).orderBy(F.xxhash64(key), key).limit(max_rows).select("x", "y").toPandas()
-    x = np.stack(rows["x"].to_numpy()) if len(rows) else np.zeros((0, len(FEATURES)))
-    return fit(x, rows["y"].to_numpy())
+    rows = stats.join(known, key).orderBy(F.xxhash64(key), key).limit(max_rows).select("x", "y").toArrow().combine_chunks()
+    x = np.concatenate([c.flatten().to_numpy() for c in rows["x"].chunks] or [np.zeros(0)])
+    return fit(x.reshape(-1, len(FEATURES)), rows["y"].to_numpy())
 
 
 def score(trees: Trees) -> Column:

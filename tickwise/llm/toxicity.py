@@ -33,6 +33,10 @@ HELD_OUT = (3, 1)
 THRESHOLD = 0.7
 SLICE_ROWS = 1_000
 
+# What training gathers of a slice of documents: for each occurrence of a chosen word its document,
+# sentence and number; for each document its label and how many sentences have no chosen word.
+OCCURRENCES = ("doc", "place", "word", "y", "others")
+
 ENDS = (".", "!", "?", "…", "。", "？", "！")
 EDGES = ".,;:!?…。？！\"'()[]{}*_-"
 
@@ -164,23 +168,23 @@ def train(
             for start in range(0, batch.num_rows, SLICE_ROWS):
                 part = batch.slice(start, SLICE_ROWS)
                 doc, sentence, word, forms = sentences(part.column("text"))
-                # One row for each sentence without a chosen word would be many; their number is enough.
-                known = np.unique(np.stack(_spread(coded_parts(forms, number)[word], doc, sentence)), axis=1)
-                n = [np.bincount(np.unique(np.stack([d, s]), axis=1)[0], minlength=part.num_rows) for d, s in ((doc, sentence), known[:2])]
-                doc = np.concatenate([known[0], np.arange(part.num_rows)])
-                place = np.concatenate([known[1], n[0] - n[1]])
-                word = np.concatenate([known[2], np.full(part.num_rows, -1)])
-                yield pa.RecordBatch.from_arrays(
-                    [part.column("key").take(pa.array(doc)), part.column("y").take(pa.array(doc)), pa.array(place), pa.array(word)],
-                    ["key", "y", "place", "word"],
-                )
-
-    kind = sample.schema["key"].dataType.simpleString()
-    rows = sample.mapInArrow(occurrences, f"key {kind}, y int, place long, word long").toPandas()
-    whole, found = rows[rows["word"] < 0].drop_duplicates("key").sort_values("key"), rows[rows["word"] >= 0]
-    doc = whole["key"].searchsorted(found["key"])
-    sentence = found.groupby(["key", "place"]).ngroup().to_numpy()
-    weights, bias = fit(doc, sentence, found["word"].to_numpy(), whole["y"].to_numpy(), whole["place"].to_numpy(), len(words))
+                found = np.unique(np.stack(_spread(coded_parts(forms, number)[word], sentence, doc)), axis=1)
+                first, place = np.unique(found[0], return_index=True, return_inverse=True)[1:]
+                # Of sentences without a chosen word, their number is enough.
+                others = np.bincount(doc[np.append(True, np.diff(sentence) > 0)[: len(doc)]], minlength=part.num_rows)
+                others -= np.bincount(found[1][first], minlength=part.num_rows)
+                columns = (found[1], place, found[2], part.column("y").to_numpy(), others)
+                yield pa.RecordBatch.from_arrays([pa.array([c.astype("<i4").tobytes()]) for c in columns], list(OCCURRENCES))
+
+    table = sample.mapInArrow(occurrences, ", ".join(f"{c} binary" for c in OCCURRENCES)).toArrow()
+    docs_before = places_before = 0
+    gathered = []
+    for row in zip(*(table[c] for c in OCCURRENCES)):
+        doc, place, word, y, others = (np.frombuffer(x.as_py(), "<i4") for x in row)
+        gathered.append((doc + docs_before, place + places_before, word, y, others))
+        docs_before, places_before = docs_before + len(y), places_before + (int(place.max()) + 1 if len(place) else 0)
+    doc, place, word, y, others = (np.concatenate(c) for c in zip(*gathered))
+    weights, bias = fit(doc, place, word, y, others, len(words))
     return Model(dict(zip(words, weights.tolist())), bias)
 
 
