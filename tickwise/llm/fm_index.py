@@ -21,7 +21,7 @@ def sort_suffixes(rank: np.ndarray, top: int) -> np.ndarray:
     key = np.zeros(n, np.int64)
     for j in range(step):
         key <<= bits
-        key[: n - j] |= rank[j:]
+        key[: max(0, n - j)] |= rank[j:]
     order = np.argsort(key)
     places, rank = np.arange(n), np.empty(n, np.int64)
     active, moved, key = places, order, key[order]
