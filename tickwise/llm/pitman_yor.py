@@ -19,6 +19,7 @@ text.  A missing or empty text is its end alone.
 from __future__ import annotations
 
 import math
+import uuid
 
 import numpy as np
 import pandas as pd
@@ -37,7 +38,8 @@ SLICE_BYTES = 12_000_000
 PART_BYTES = 36_000_000
 END = np.uint64(0x5851F42D4C957F2D)
 
-SENT = "part int, words binary, pair_word binary, pair_context binary, pair_count binary, ids binary, word binary, context binary, doc binary"
+SENT = "part int, piece string, n_docs int, words binary, pair_word binary, pair_context binary, pair_count binary, word binary, context binary, doc binary"
+SUMS = "piece string, sums binary"
 SCORES = "key long, n_tokens long, n_known long, base double, score double"
 
 
@@ -58,12 +60,21 @@ def tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return text, hashes[code], context
 
 
+def _row(part: int, piece: str, n_docs: int, *blobs: bytes) -> pa.RecordBatch:
+    return pa.RecordBatch.from_arrays(
+        [pa.array([part], pa.int32()), pa.array([piece]), pa.array([n_docs], pa.int32()), *(pa.array([b], pa.binary()) for b in blobs)],
+        [c.split()[0] for c in SENT.split(", ")],
+    )
+
+
 def _send(bits: int):
     def run(batches):
         for batch in slices(batches, "text", SLICE_BYTES):
             text, word, context = tokens(batch.column("text"))
             train = batch.column("train").to_numpy(zero_copy_only=False)
-            ids = batch.column("key").to_numpy()
+            # The keys wait under part -1 until the sums of all parts are in.
+            piece, ids = uuid.uuid4().hex, batch.column("key").to_numpy().astype("<i8").tobytes()
+            yield _row(-1, piece, batch.num_rows, ids, *[b""] * 6)
             order = np.argsort(word, kind="stable")
             text, word, context = text[order], word[order], context[order]
             part = (word >> np.uint64(63 - bits)).astype(np.int64) >> 1
@@ -73,10 +84,8 @@ def _send(bits: int):
                     words, at = np.unique(word[a:b], return_inverse=True)
                     pairs, n = np.unique((at * CONTEXTS + context[a:b])[train[text[a:b]]], return_counts=True)
                     columns = (words, (pairs // CONTEXTS).astype("<i4"), (pairs % CONTEXTS).astype("u1"), n.astype("<i4"),
-                               ids.astype("<i8"), at.astype("<i4"), context[a:b].astype("u1"), text[a:b].astype("<u2"))
-                    yield pa.RecordBatch.from_arrays(
-                        [pa.array([p], pa.int32()), *(pa.array([c.tobytes()]) for c in columns)], [c.split()[0] for c in SENT.split(", ")]
-                    )
+                               at.astype("<i4"), context[a:b].astype("u1"), text[a:b].astype("<u2"))
+                    yield _row(p, piece, batch.num_rows, *(c.tobytes() for c in columns))
 
     return run
 
@@ -146,23 +155,31 @@ def _score(customers: np.ndarray, tables: np.ndarray):
                 parents += parent / n
         opening, whole = STRENGTH + DISCOUNT * tables, STRENGTH + customers
         out = []
-        for row in zip(*(rows[c] for c in ("ids", "words", "word", "context", "doc"))):
-            ids, words, word, context, doc = (np.frombuffer(x.as_buffer(), k) for x, k in zip(row, ("<i8", "<u8", "<i4", "u1", "<u2")))
+        for row in zip(*(rows[c] for c in ("words", "word", "context", "doc"))):
+            words, word, context, doc = (np.frombuffer(x.as_buffer(), k) for x, k in zip(row, ("<u8", "<i4", "u1", "<u2")))
             word = np.searchsorted(dishes.words, words)[word]
             pair = word * CONTEXTS + context
             at = np.minimum(np.searchsorted(dishes.pairs, pair), max(0, len(dishes.pairs) - 1))
             own = np.where(dishes.pairs[at] == pair, mean[at], 0.0) if len(dishes.pairs) else 0.0
             p = (own + opening[context] * parents[word]) / whole[context]
             count = dishes.count[word]
-            sums = [np.bincount(doc, x, len(ids)) for x in (np.ones(len(doc)), count > 0, np.log10(count + 0.1), np.log10(p))]
-            here = sums[0] > 0
-            out.append([ids[here], *(s[here] for s in sums)])
-        columns = [np.concatenate(c) for c in zip(*out)]
-        return pa.table({"key": columns[0], "n_tokens": columns[1].astype(np.int64), "n_known": columns[2].astype(np.int64), "base": columns[3], "score": columns[4]})
+            n_docs = rows["n_docs"][len(out)].as_py()
+            out.append(np.stack([np.bincount(doc, x, n_docs) for x in (np.ones(len(doc)), count > 0, np.log10(count + 0.1), np.log10(p))]).tobytes())
+        return pa.table({"piece": rows["piece"], "sums": pa.array(out, pa.binary())})
 
     return run
 
 
+def _add(rows: pa.Table) -> pa.Table:
+    """Sum the parts of one piece; its keys come in the row that has them."""
+    ids = next(np.frombuffer(x.as_buffer(), "<i8") for x in rows["ids"] if x.is_valid)
+    total = np.zeros((4, len(ids)))
+    for x in rows["sums"]:
+        if x.is_valid:
+            total += np.frombuffer(x.as_buffer(), "<f8").reshape(4, -1)
+    return pa.table({"key": ids, "n_tokens": total[0].astype(np.int64), "n_known": total[1].astype(np.int64), "base": total[2], "score": total[3]})
+
+
 def score_texts(docs: DataFrame, train, key: str = "doc_id", text: str = "text") -> DataFrame:
     """Fit on the rows for which ``train`` holds and score all.
 
@@ -173,13 +190,14 @@ def score_texts(docs: DataFrame, train, key: str = "doc_id", text: str = "text")
     size = rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     bits = max(0, math.ceil(math.log2(max(1, size / PART_BYTES))))
     sent = stored(rows.mapInArrow(_send(bits), SENT), "tokens-by-word")
-    pairs = sent.select("part", "words", "pair_word", "pair_context", "pair_count")
+    pairs = sent.where("part >= 0").select("part", "words", "pair_word", "pair_context", "pair_count")
     sums = pairs.groupBy("part").applyInArrow(_totals, "context long, customers double, tables double")
     sums = sums.groupBy("context").agg(F.sum("customers").alias("customers"), F.sum("tables").alias("tables")).orderBy("context").toArrow()
     customers, tables = (sums[c].to_numpy() if len(sums) else np.zeros(CONTEXTS + 1) for c in ("customers", "tables"))
     n, vocabulary = float(customers[:-1].sum()), float(customers[-1])
-    found = sent.groupBy("part").applyInArrow(_score(customers, tables), SCORES).groupBy("key")
-    found = found.agg(*[F.sum(c).alias(c) for c in ("n_tokens", "n_known", "base", "score")])
+    sums = sent.where("part >= 0").groupBy("part").applyInArrow(_score(customers, tables), SUMS)
+    keys = sent.where("part < 0").select("piece", F.lit(None).cast("binary").alias("sums"), F.col("words").alias("ids"))
+    found = sums.withColumn("ids", F.lit(None).cast("binary")).unionByName(keys).groupBy("piece").applyInArrow(_add, SCORES)
     return found.select(
         F.col("key").alias(key), "n_tokens", "n_known", F.lit(int(n)).cast("long").alias("train_tokens"),
         (F.col("base") - F.col("n_tokens") * math.log10(n + 0.1 * (vocabulary + 1))).alias("base_score"), "score",
