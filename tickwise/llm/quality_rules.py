@@ -138,7 +138,10 @@ def passes(version: str = CURRENT) -> Column:
 
 def filter_documents(docs: DataFrame, version: str = CURRENT, text: str = "text") -> DataFrame:
     """The documents that pass a policy, with their own columns unchanged."""
-    return _judged(docs, text, docs.columns).where(passes(version)).select("row.*")
+    # A filter moves below the columns it reads and would copy each array expression many times
+    # over; it can't move below a row number.
+    judged = _judged(docs, text, docs.columns).withColumn("place", F.monotonically_increasing_id())
+    return judged.where(passes(version) & (F.col("place") >= 0)).select("row.*")
 
 
 def ablations(entries: DataFrame, version: str = CURRENT) -> DataFrame:
