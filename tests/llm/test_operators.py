@@ -117,8 +117,8 @@ def test_benchmark_passages_are_cut_and_the_rest_kept(spark, docs):
     assert all(r.text == cut[r.doc_id].text for r in docs.collect())
 
 
-def test_similar_documents_share_a_component(docs, texts):
-    got = rows(ngram_join.similar_groups(docs))
+def similar_by_comparing_all(texts):
+    """(shingles, smallest reachable index) per text."""
     sets = []
     for text in texts:
         w = (text or "").lower().split()
@@ -129,7 +129,32 @@ def test_similar_documents_share_a_component(docs, texts):
             if a and b and 100 * len(a & b) >= 75 * len(a | b):
                 old, new = max(group[i], group[j]), min(group[i], group[j])
                 group = [new if g == old else g for g in group]
-    assert [(got[i].n_shingles, got[i].component_id) for i in range(len(sets))] == [(len(s), g) for s, g in zip(sets, group)]
+    return [(len(s), g) for s, g in zip(sets, group)]
+
+
+def test_similar_documents_share_a_component(docs, texts):
+    got = rows(ngram_join.similar_groups(docs))
+    assert [(got[i].n_shingles, got[i].component_id) for i in range(len(texts))] == similar_by_comparing_all(texts)
+
+
+def test_similar_groups_of_texts_made_of_the_same_passages(spark):
+    rng = random.Random(5)
+    passages = [" ".join(words(25, 100 + i)) for i in range(12)]
+    texts = [" ".join(p for p in passages if rng.random() < 0.8) for _ in range(60)]
+    got = rows(ngram_join.similar_groups(table(spark, texts)))
+    expected = similar_by_comparing_all(texts)
+    assert 1 < len({group for _, group in expected}) < len(texts)
+    assert [(got[i].n_shingles, got[i].component_id) for i in range(len(texts))] == expected
+
+
+def test_signatures_differ_in_no_more_bits_than_the_sets_in_shingles():
+    rng = np.random.default_rng(3)
+    for size in (0, 1, 50, 5000):
+        both, one, other = (rng.integers(0, 2**64, n, np.uint64) for n in (size, size // 3, 7))
+        sets = [np.concatenate([both, one]), np.concatenate([both, other])]
+        a, b = ngram_join.signatures(np.concatenate(sets), np.array([len(s) for s in sets]))
+        differ = int(np.bitwise_count(a ^ b).sum())
+        assert differ <= len(one) + len(other) and (differ > 0) == (len(one) + len(other) > 0)
 
 
 def test_components_follow_long_chains(spark):

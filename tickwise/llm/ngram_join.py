@@ -11,8 +11,9 @@ The join is exact and never lists all pairs of a group:
    a shingle of their prefixes (the first quarter plus one), so a pair found by
    one order must pass the others before its sets are compared.
 4. The documents of a prefix shingle are first compared with one of them.  Then
-   only pairs whose documents lie in different components are still open, and
-   all of those are compared.
+   only pairs whose documents lie in different components are still open.  The
+   join that finds them compares bit signatures of the whole sets, which bound
+   how much two sets differ, and yields only pairs that can still be similar.
 
 A large group of copies is so joined by as many pairs as it has members, and
 nothing that grows with the corpus passes through the driver.
@@ -41,6 +42,7 @@ N = 5
 PERCENT = 75
 SLICE_BYTES = 12_000_000
 PART_BYTES = 12_000_000
+SIGNATURE_WORDS = 16
 
 MIX = np.uint64(0x9E3779B97F4A7C15)
 COUNTED = "part int, ids binary, known binary, own binary, shingles binary"
@@ -87,10 +89,27 @@ def _described(batches):
         yield pa.RecordBatch.from_arrays([keys, pa.array(sizes, pa.int64()), pa.array(digests, pa.binary())], ["key", "n", "digest"])
 
 
+def signatures(shingles: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """Per set, for each of 1,024 classes of hashes, whether it holds an odd number of them.
+
+    A shingle that only one of two sets has flips one bit, so the signatures
+    differ in at most as many bits as the sets in shingles.
+    """
+    bits = np.zeros(len(sizes) * SIGNATURE_WORDS, np.uint64)
+    word = (shingles >> np.uint64(6)) % np.uint64(SIGNATURE_WORDS)
+    place = np.repeat(np.arange(len(sizes)), sizes) * SIGNATURE_WORDS + word.astype(np.int64)
+    np.bitwise_xor.at(bits, place, np.uint64(1) << (shingles & np.uint64(63)))
+    return bits.reshape(-1, SIGNATURE_WORDS)
+
+
+def _lists(values: np.ndarray, sizes: np.ndarray) -> pa.ListArray:
+    return pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(sizes)), pa.int32()), pa.array(values.view(np.int64)))
+
+
 def _stored_sets(batches):
     for keys, shingles, sizes in _sets(batches):
-        lists = pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(sizes)), pa.int32()), pa.array(shingles.view(np.int64)))
-        yield pa.RecordBatch.from_arrays([keys, lists], ["key", "shingles"])
+        bits = _lists(signatures(shingles, sizes).ravel(), np.full(len(sizes), SIGNATURE_WORDS))
+        yield pa.RecordBatch.from_arrays([keys, _lists(shingles, sizes), bits], ["key", "shingles", "bits"])
 
 
 def _send(bits: int):
@@ -160,6 +179,12 @@ def _enough(inter: Column, a: Column, b: Column) -> Column:
     return 100 * inter >= PERCENT * (a + b - inter)
 
 
+def _may_link(bits_a: str, bits_b: str, a: Column, b: Column) -> Column:
+    """False only for sets that differ in too many shingles to be similar."""
+    differ = sum((F.bit_count(F.col(bits_a)[i].bitwiseXOR(F.col(bits_b)[i])) for i in range(SIGNATURE_WORDS)), F.lit(0))
+    return (100 + PERCENT) * differ <= (100 - PERCENT) * (a + b)
+
+
 def _prefixes(sets: DataFrame) -> DataFrame:
     """Per document the prefixes of its set under three orders, without shingles that no other set has."""
     rows = sets.select("key", "n", F.explode("shingles").alias("s"))
@@ -198,7 +223,7 @@ def similar_groups(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
     shared = sent.groupBy("part").applyInArrow(_count, "key long, shared long").groupBy("key").agg(F.sum("shared").alias("shared"))
     able = same.join(shared, F.col("first") == F.col("key")).where(100 * F.col("shared") >= PERCENT * F.col("n")).select("key", "n")
     able = stored(able, "candidates")
-    sets = rows.join(able.select("key"), "key").select("key", "text").mapInArrow(_stored_sets, "key long, shingles array<long>")
+    sets = rows.join(able.select("key"), "key").select("key", "text").mapInArrow(_stored_sets, "key long, shingles array<long>, bits array<long>")
     sets = stored(sets.join(able, "key"), "shingle-sets")
     heads = stored(_prefixes(sets), "prefixes")
 
@@ -210,9 +235,11 @@ def similar_groups(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
 
     posted = posted.join(part, F.col("node") == F.col("key"), "left").select("s", "key", F.coalesce("component", "key").alias("c"))
     mixed = posted.groupBy("s").agg(F.min("c").alias("low"), F.max("c").alias("high")).where("low < high").select("s")
-    open_ = stored(posted.join(mixed, "s"), "open-shingles")
-    left, right = open_.toDF("s", "a", "ca"), open_.toDF("t", "b", "cb")
-    apart = left.join(right, (F.col("s") == F.col("t")) & (F.col("a") < F.col("b")) & (F.col("ca") != F.col("cb")))
+    open_ = posted.join(mixed, "s").join(sets.select("key", "n", "bits"), "key")
+    open_ = stored(open_.select("s", "key", "c", "n", "bits"), "open-shingles")
+    left, right = open_.toDF("s", "a", "ca", "na", "bits_a"), open_.toDF("t", "b", "cb", "nb", "bits_b")
+    other = (F.col("s") == F.col("t")) & (F.col("a") < F.col("b")) & (F.col("ca") != F.col("cb"))
+    apart = left.join(right, other & _may_link("bits_a", "bits_b", F.col("na"), F.col("nb")))
     rest = apart.select("a", "b").distinct().join(near, ["a", "b"], "left_anti")
     whole = components(links.unionByName(_links(rest, heads, sets)))
 
