@@ -152,3 +152,21 @@ def test_autocorrelations_match_numpy(spark, which):
             r_mat = rho[np.abs(np.subtract.outer(np.arange(k), np.arange(k)))]
             exp = float(np.linalg.solve(r_mat, rho[1 : k + 1])[-1])
             assert pacf[(sym, k)] == pytest.approx(exp, rel=1e-6, abs=1e-9), (sym, k)
+
+
+def test_rsi_and_adx_remember_moves_before_a_long_flat_stretch(spark):
+    import datetime as dt
+
+    from tickwise.operators import indicators as ind
+
+    # Made-up bars: 100 moving closes, then 4,000 without any move.
+    closes = [50 + 5 * math.sin(i) + i / 20 for i in range(100)]
+    closes += [closes[-1]] * 4000
+    first = dt.date(2000, 1, 1)
+    bars = [(first + dt.timedelta(days=i), c, c + (i < 100), c - (i < 100), c) for i, c in enumerate(closes)]
+    schema = "date date, open double, high double, low double, close double, symbol string, volume long"
+    df = spark.createDataFrame([(*b, "AAA1", 100) for b in bars], schema)
+    got = ind.adx(ind.rsi_wilder(df, (14,))).orderBy("date").collect()
+    for r, rsi, a in zip(got, wilder_rsi(closes, 14), adx(bars)):
+        assert near(r.rsi_14, rsi) and near(r.adx, a), r.date
+    assert 40 < got[-1].rsi_14 < 60 and got[-1].adx > 1

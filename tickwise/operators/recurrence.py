@@ -11,16 +11,16 @@ the JVM with no Python and no per-row collection of history:
    recurrence started from zero at the block start.  ``B`` is chosen so that
    ``b^-j`` stays far from overflow.
 3. The true value at the end of block ``k`` is
-   ``E_k = L_k + b^B * E_{k-1}``.  ``B`` is also chosen so that
-   ``b^B <= e^-40``; three block ends (``L_k``, ``L_{k-1}``, ``L_{k-2}``,
-   read with ``lag(local, B)`` and ``lag(local, 2B)``) then give ``E_k`` to a
-   relative ``e^-120``, far below double precision.
-4. ``y = local + b^(j+1) * E_{k-1}``, with ``E_{k-1}`` carried forward by
-   ``last(..., ignorenulls)``.
+   ``E_k = L_k + b^B * E_{k-1}``.  Each row folds the ends of all earlier
+   blocks.  None may be left out: indicators that divide two decaying
+   averages (RSI, ADX) still depend on moves from before a long flat stretch.
+   ``B`` is chosen so that ``b^B <= e^-40``, which keeps the blocks long and
+   their number small: a few for decades of daily rows.
+4. ``y = local + b^(j+1) * E_{k-1}``.
 
 Everything runs on the partitioning of the series key, so a chain of
 indicators costs a single exchange; the windows share one sort order
-``(key, block, order)``.  Cost is linear in the rows.
+``(key, block, order)``.  Cost is linear in the rows, times the few blocks.
 """
 
 from __future__ import annotations
@@ -134,22 +134,14 @@ def _smooth_group(df, group, size, keys, order, rn):
         {local[s.name]: F.pow(F.lit(s.b), j) * F.sum(s.u * F.pow(F.lit(s.b), -j)).over(in_block) for s in group}
     )
     series = Window.partitionBy(*keys).orderBy(blk, *order)
-    ends = {s.name: f"_end_{s.name}" for s in group}
-
-    def block_end(s: Smooth) -> Column:
-        lname, bb = local[s.name], s.b**size
-        return F.when(
-            F.col(off) == size - 1,
-            F.col(lname)
-            + F.lit(bb) * F.coalesce(F.lag(lname, size).over(series), F.lit(0.0))
-            + F.lit(bb * bb) * F.coalesce(F.lag(lname, 2 * size).over(series), F.lit(0.0)),
-        )
-
-    df = df.withColumns({ends[s.name]: block_end(s) for s in group})
     before = series.rowsBetween(Window.unboundedPreceding, -1)
-    out = {}
-    for s in group:
-        carry = F.coalesce(F.last(ends[s.name], ignorenulls=True).over(before), F.lit(0.0))
-        out[s.name] = F.col(local[s.name]) + F.pow(F.lit(s.b), j + 1) * carry
-    df = df.withColumns(out)
+    ends = {s.name: f"_ends_{s.name}" for s in group}
+    df = df.withColumns(
+        {ends[s.name]: F.collect_list(F.when(F.col(off) == size - 1, F.col(local[s.name]))).over(before) for s in group}
+    )
+
+    def carried(s: Smooth) -> Column:
+        return F.aggregate(ends[s.name], F.lit(0.0), lambda e, end: end + F.lit(s.b**size) * e)
+
+    df = df.withColumns({s.name: F.col(local[s.name]) + F.pow(F.lit(s.b), j + 1) * carried(s) for s in group})
     return df.drop(*local.values(), *ends.values()), [blk, off]
