@@ -127,3 +127,44 @@ def test_vendor_dates_parse_strictly(spark):
 
     got = [r[0] for r in df.select(parse_vendor_date("d")).collect()]
     assert [None if g is None else g.isoformat() for g in got] == ["2021-03-01", "2021-03-01"] + [None] * 8
+
+
+def test_download_in_several_files_keeps_all_rows(spark):
+    # A made-up download whose bars arrive in two files, each a micro-batch of its own.
+    import datetime as dt
+
+    from tickwise.streaming import vendor_stream
+
+    base = tempfile.mkdtemp(prefix="parts-")
+    source, root = f"{base}/source", f"{base}/layers"
+    for part in (range(1, 6), range(6, 11)):
+        rows = [("2021-03-%02d" % d, 1.0, 2.0, 0.5, 1.5, 1.4, 100, "AAA1", 2, dt.datetime(2021, 3, 20)) for d in part]
+        spark.createDataFrame(rows, vendor.VENDOR_SCHEMA).coalesce(1).write.mode("append").parquet(source)
+    # The second start has lost its checkpoint and so replays both files.
+    for checkpoint in ("first", "second"):
+        clean = vendor_stream.stream_ingest_layers(spark, source, root, f"{base}/{checkpoint}", files_per_batch=1)
+        assert sorted(r.date.day for r in clean.collect()) == list(range(1, 11))
+
+
+def test_stopped_registry_write_hides_no_ticker(spark, monkeypatch):
+    # Made-up downloads of two tickers; the run that brings the second stops before its registry entry.
+    import datetime as dt
+
+    def bars(ticker, batch):
+        rows = [("2021-03-0%d" % d, 1.0, 2.0, 0.5, 1.5, 1.4, 100, ticker, batch, dt.datetime(2021, 3, 10)) for d in range(1, 4)]
+        return spark.createDataFrame(rows, vendor.VENDOR_SCHEMA)
+
+    def tickers():
+        return {r.ticker for r in layers.read_clean().collect()}
+
+    def stop(clean):
+        raise RuntimeError("stopped")
+
+    layers = ingest.BarLayers(spark, tempfile.mkdtemp(prefix="layers-"))
+    layers.apply(bars("AAA1", 1))
+    with monkeypatch.context() as m, pytest.raises(RuntimeError, match="stopped"):
+        m.setattr(ingest, "indicator_layer", stop)
+        layers.apply(bars("BBB2", 2))
+    assert tickers() == {"AAA1"}
+    layers.apply(bars("BBB2", 2))
+    assert tickers() == {"AAA1", "BBB2"}

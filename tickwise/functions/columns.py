@@ -89,6 +89,22 @@ THRESHOLD_STEP = (0.9 - 0.1) / 80
 THRESHOLDS = [i * THRESHOLD_STEP + 0.1 for i in range(81)]
 
 
+# Tasks that share the rows of one key in ``spread_join``.
+SPREAD = 64
+
+
+def spread_join(df: DataFrame, groups: DataFrame, by: list[str]) -> DataFrame:
+    """Inner join with a table of a few rows per group, whatever share of ``df`` a group holds.
+
+    The rows of ``groups`` are repeated once per part and those of ``df`` dealt
+    over the parts by a hash of their other columns, so that a group holding
+    most of the data is joined by many tasks.
+    """
+    part = F.pmod(F.xxhash64(*[c for c in df.columns if c not in by]), F.lit(SPREAD)).cast("int")
+    copies = groups.withColumn("_part", F.explode(F.sequence(F.lit(0), F.lit(SPREAD - 1))))
+    return df.withColumn("_part", part).join(copies, [*by, "_part"]).drop("_part")
+
+
 def with_scalars(df: DataFrame, one_row: DataFrame) -> DataFrame:
     """Attach the columns of a global aggregate to every row of ``df``.
 

@@ -26,6 +26,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tickwise.functions.columns import spread_join
+from tickwise.session import checkpointed
+
 BUCKETS = 1024
 SMALL = 1_000_000
 MAX_PASSES = 64
@@ -79,7 +82,7 @@ def _attach(x: DataFrame, brackets: DataFrame, by: list[str]) -> DataFrame:
     Without grouping keys the bracket table has one row per quantile, a
     fixed small size, and is broadcast to every row.
     """
-    return x.join(brackets, by) if by else x.crossJoin(F.broadcast(brackets))
+    return spread_join(x, brackets, by) if by else x.crossJoin(F.broadcast(brackets))
 
 
 def exact_quantiles(df: DataFrame, value: str, qs: list[float], by: list[str] | None = None,
@@ -89,11 +92,11 @@ def exact_quantiles(df: DataFrame, value: str, qs: list[float], by: list[str] |
     keys = [*by, "_qi"]
     # Checkpointed first so the counts, every pass and the final ranking see
     # the same values even when ``df`` is not deterministic.
-    x = df.select(*by, F.col(value).cast("double").alias("_x")).where(F.col("_x").isNotNull()).checkpoint()
+    x = checkpointed(df.select(*by, F.col(value).cast("double").alias("_x")).where(F.col("_x").isNotNull()))
     stats = x.groupBy(*by).agg(F.count(F.lit(1)).alias("_n"), F.min("_x").alias("lo"), F.max("_x").alias("hi"))
     targets = stats.select(*by, "_n", "lo", "hi", F.posexplode(F.array(*[F.lit(float(q)) for q in qs])).alias("_qi", "q"))
     pos = (F.col("_n") - 1).cast("double") * F.col("q")
-    targets = targets.select(
+    targets = checkpointed(targets.select(
         *keys, "q", "lo", "hi",
         F.floor(pos).cast("long").alias("r1"),
         F.least(F.floor(pos).cast("long") + 1, F.col("_n") - 1).alias("r2"),
@@ -101,7 +104,7 @@ def exact_quantiles(df: DataFrame, value: str, qs: list[float], by: list[str] |
         F.lit(0).cast("long").alias("below"),
         F.col("_n").alias("size"),
         F.lit(False).alias("done"),
-    ).checkpoint()
+    ))
     qtab = targets.select(*keys, "q")
     brackets = targets.drop("q")
     for _ in range(MAX_PASSES):
@@ -113,7 +116,7 @@ def exact_quantiles(df: DataFrame, value: str, qs: list[float], by: list[str] |
         hist = rows.groupBy(*keys, "r1", "r2", "frac", "below", _bucket(F.col("_x"), F.col("lo"), F.col("hi"), buckets).alias("_bk")).agg(
             F.count(F.lit(1)).alias("_c"), F.min("_x").alias("_mn"), F.max("_x").alias("_mx")
         )
-        brackets = done.unionByName(_narrow(hist, keys).select(*done.columns)).checkpoint()
+        brackets = checkpointed(done.unionByName(_narrow(hist, keys).select(*done.columns)))
     closed = brackets.where(F.col("done") | (F.col("lo") == F.col("hi")))
     known = closed.select(*keys, (F.col("lo") + F.col("frac") * (F.col("hi") - F.col("lo"))).alias("value"))
     rest = brackets.where(~F.col("done") & (F.col("lo") < F.col("hi")))

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from tickwise.operators import indicators as ind
 from tickwise.operators import trend
 from tickwise.plans.technical import BASE_PANEL_SQL
-from tickwise.session import work_dir
+from tickwise.session import checkpointed, work_dir
 from tickwise.sources.panel import load_base_panel
 from tickwise.sources.sinks import write_csv
 
@@ -66,7 +66,7 @@ def kpis(base: DataFrame, period: str) -> DataFrame:
 
 def dashboard_report(spark: SparkSession, folder: str, period: str = "1m", out_dir: str | None = None):
     """Dashboard rows per symbol for a period, exported as headed CSV."""
-    out = report(load_base_panel(spark, folder), period).checkpoint()
+    out = checkpointed(report(load_base_panel(spark, folder), period))
     # One row per bar of the period, so the whole panel for "all": written
     # by every task, not gathered into one file.
     write_csv(out, out_dir or work_dir(spark, f"dashboard-{period}"), single_file=False)

@@ -15,7 +15,7 @@ from tickwise.operators import profile, stats, timeseries
 from tickwise.plans.technical import BASE_PANEL_SQL
 from tickwise.sources.panel import PANEL_COLUMNS, list_symbols as _list_symbols, load_base_panel, read_prices
 from tickwise.sources.panel import symbol_history as _symbol_history
-from tickwise.session import work_dir
+from tickwise.session import checkpointed, work_dir
 from tickwise.sources.sinks import write_json
 
 PANEL_OUT = ["symbol", "date", "open", "high", "low", "close", "volume"]
@@ -181,7 +181,7 @@ def best_and_worst(spark, folder):
 
 def eda_summary(spark, folder, out_dir: str | None = None):
     """The nested panel summary, also written as one JSON document."""
-    summary = profile.eda_summary(with_returns(spark, folder)).checkpoint()
+    summary = checkpointed(profile.eda_summary(with_returns(spark, folder)))
     write_json(summary, out_dir or work_dir(spark, "eda-summary"))
     return summary
 

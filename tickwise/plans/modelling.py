@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from tickwise.operators import backtest, evaluation, explain, models, splits
 from tickwise.plans.features import FEATURES, feature_table
-from tickwise.session import checkpoint_dir, work_dir
+from tickwise.session import checkpoint_dir, checkpointed, work_dir
 from tickwise.sources.sinks import write_csv
 
 DEFAULT_ITER = 20
@@ -26,8 +26,7 @@ DEFAULT_ITER = 20
 
 def features_once(spark: SparkSession, folder: str) -> DataFrame:
     """The feature table, materialised in the shared folder to cut its lineage."""
-    checkpoint_dir(spark)
-    return feature_table(spark, folder).checkpoint()
+    return checkpointed(feature_table(spark, folder))
 
 
 def model_store(spark: SparkSession, folder: str) -> str:
