@@ -195,3 +195,41 @@ def test_results_ignore_partitioning(spark, folder):
         assert x.symbol == y.symbol and x.date == y.date
         assert (x.rsi_14 is None and y.rsi_14 is None) or x.rsi_14 == pytest.approx(y.rsi_14, rel=1e-12)
         assert x.adx == pytest.approx(y.adx, rel=1e-12, abs=1e-12)
+
+
+def test_constant_columns_have_no_correlation(spark):
+    from tickwise.operators import stats
+
+    df = spark.range(1000).select(F.lit(0.1).alias("same"), F.col("id").alias("up"), (-F.col("id")).alias("down"))
+    pairs = stats.correlation_pairs(df, ["same", "up", "down"])
+    got = {(r.col_a, r.col_b): r["corr"] for r in pairs.collect()}
+    assert all(v is None for k, v in got.items() if "same" in k)
+    assert got["up", "down"] == pytest.approx(-1) and got["up", "up"] == pytest.approx(1)
+    assert [(r.col_a, r.col_b) for r in stats.top_pairs(pairs).collect()] == [("up", "down")]
+
+
+def test_metrics_without_prices_stay_in_the_correlations(spark):
+    from tickwise.operators import fundamentals
+
+    prices = spark.createDataFrame(
+        [("A", "2021-03", 1.0, 5.0, 0.25), ("B", "2021-03", 2.0, 7.0, 0.75)],
+        "symbol string, quarter string, close double, volume double, daily_return double",
+    )
+    values = [("Net profit", "A", 3.0), ("Net profit", "B", 1.0), ("Liabilities", "C", 4.0)]
+    long = spark.createDataFrame([(m, s, "2021-03", v) for m, s, v in values], "index string, symbol string, quarter string, value double")
+    got = [(r.column_name, r["corr"] and round(r["corr"], 6), r.pairs) for r in fundamentals.correlations_with_close(prices, long).orderBy("rank").collect()]
+    assert got == [("daily_return", 1.0, 2), ("volume", 1.0, 2), ("Net profit", -1.0, 2), ("Liabilities", None, 0)]
+
+
+def test_large_groups_are_spread_over_tasks(spark):
+    s = scores(spark, [0, 1, 1, 0], [0.1, 0.4, 0.35, 0.8])
+    thresholds = spark.createDataFrame([("m", 0.5)], "model string, best_threshold double")
+    rows = s.withColumns({"symbol": F.lit("A"), "date": F.current_date(), "target_return": F.lit(1.0)})
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        for df in (evaluation.running_counts(evaluation.score_counts(s, ["model"]), ["model"]), backtest.strategy_returns(rows, thresholds)):
+            plan = df._jdf.queryExecution().executedPlan().toString()
+            joins = re.findall(r"SortMergeJoin \[(.*?)\]", plan)
+            assert joins and all("_part" in keys or "_bk" in keys for keys in joins)
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")

@@ -19,7 +19,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tickwise.functions.columns import THRESHOLD_STEP, THRESHOLDS, safe_div
+from tickwise.functions.columns import THRESHOLD_STEP, THRESHOLDS, safe_div, spread_join
 
 NULL_GROUP = -2147483648
 BUCKETS = 1024
@@ -50,7 +50,7 @@ def running_counts(counts: DataFrame, by: list[str], buckets: int = BUCKETS) ->
     """Add cp, cn (positives and negatives with score >= this one) and totals P, N."""
     c = _fill(counts, by)
     rng = c.groupBy(*by).agg(F.min("score").alias("_lo"), F.max("score").alias("_hi"))
-    c = c.join(rng, by)
+    c = spread_join(c, rng, by)
     width = F.col("_hi") - F.col("_lo")
     b = F.when(width > 0, F.least(F.floor((F.col("score") - F.col("_lo")) / width * F.lit(buckets)), F.lit(buckets - 1))).otherwise(F.lit(0))
     # Bucket index in descending score order.
@@ -260,7 +260,7 @@ def regression_stats(preds: DataFrame, by: list[str], target: str = "target", pr
 def model_comparison(scores: DataFrame, thresholds: DataFrame, by: tuple[str, ...] = ("model",)) -> DataFrame:
     """AUC, AP and threshold metrics at each group's own best threshold."""
     by = list(by)
-    s = scores.join(thresholds.select(*by, "best_threshold"), by)
+    s = spread_join(scores, thresholds.select(*by, "best_threshold"), by)
     m = threshold_metrics(confusion_counts(s, by, F.col("best_threshold")))
     # The threshold is constant within a group, so it is carried by the aggregate.
     thr = s.groupBy(*by).agg(F.first("best_threshold").alias("best_threshold"))

@@ -97,7 +97,7 @@ def correlations_with_close(prices_q: DataFrame, long: DataFrame, k: int = 8) ->
 
     Computed in long form: price columns over every joined row, each metric
     over the joined rows where it has a value.  Ties by column name; NULL
-    correlations rank last.
+    correlations rank last, those of columns without any pair included.
     """
     vals = metric_values(long)
     keys = vals.select("symbol", "quarter").distinct()
@@ -116,6 +116,10 @@ def correlations_with_close(prices_q: DataFrame, long: DataFrame, k: int = 8) ->
     )
     both = price_long.unionByName(metric_long).where(F.col("x").isNotNull() & F.col("close").isNotNull())
     agg = both.groupBy("column_name").agg(safe_corr("x", "close").alias("corr"), F.count(F.lit(1)).alias("pairs"))
+    # Columns without a single pair are columns of the joined table all the same.
+    prices = long.sparkSession.createDataFrame([("volume",), ("daily_return",)], "column_name string")
+    named = prices.unionByName(vals.select(F.col("index").alias("column_name")).distinct())
+    agg = named.join(agg, "column_name", "left").fillna(0, ["pairs"])
     order = [F.col("corr").desc_nulls_last(), F.col("column_name").asc()]
     top = agg.orderBy(*order).limit(k)
     return top.withColumn("rank", F.row_number().over(Window.orderBy(*order)).cast("int")).select(

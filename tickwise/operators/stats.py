@@ -14,7 +14,7 @@ import math
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tickwise.functions.columns import safe_corr, safe_div, with_scalars
+from tickwise.functions.columns import safe_corr, safe_div, spread_join, with_scalars
 from tickwise.operators.quantiles import quantile_columns
 
 PRICE_VOLUME = ["open", "high", "low", "close", "volume"]
@@ -117,7 +117,7 @@ def histogram(df: DataFrame, col: str, bins: int = 50, by: list[str] | None = No
 
     guess = F.least(F.floor(safe_div(F.col("x") - F.col("lo"), F.col("w"))) + F.lit(1), F.lit(bins))
     guess = F.coalesce(guess, F.lit(1)).cast("int")
-    binned = vals.join(rng, by, "inner") if by else with_scalars(vals, rng)
+    binned = spread_join(vals, rng, by) if by else with_scalars(vals, rng)
     binned = binned.withColumn("_b", guess)
     # Align with the edges reported below, which are computed the same way.
     binned = binned.withColumn(
@@ -195,7 +195,9 @@ def correlation_pairs(df: DataFrame, cols: list[str]) -> DataFrame:
     turned into the pair table; a constant column gives NULL.
     """
     clean = df.select(*[F.col(c).cast("double").alias(c) for c in cols]).dropna()
-    means = clean.agg(*[F.avg(c).alias(f"_m{i}") for i, c in enumerate(cols)])
+    # A rounded mean would leave a constant column with a tiny spread, so it is centred on its value.
+    centre = lambda c: F.when(F.min(c) == F.max(c), F.min(c)).otherwise(F.avg(c))
+    means = clean.agg(*[centre(c).alias(f"_m{i}") for i, c in enumerate(cols)])
     centred = with_scalars(clean, means).select(*[(F.col(c) - F.col(f"_m{i}")).alias(f"_d{i}") for i, c in enumerate(cols)])
     sums = [F.sum(F.col(f"_d{i}") * F.col(f"_d{j}")).alias(f"_s{i}_{j}") for i in range(len(cols)) for j in range(i, len(cols))]
     row = centred.agg(*sums).first()
