@@ -45,7 +45,8 @@ PART_BYTES = 12_000_000
 SIGNATURE_WORDS = 16
 
 MIX = np.uint64(0x9E3779B97F4A7C15)
-COUNTED = "part int, ids binary, known binary, own binary, shingles binary"
+PIECE = "piece long, ids binary, shared binary"
+COUNTED = "part int, piece long, ids binary, known binary, own binary, shingles binary"
 
 
 def shingle_sets(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -140,10 +141,10 @@ def _send(bits: int):
                 # Shingles that only one text of the piece has come first, by text; the others follow once.
                 sent = np.concatenate([s[alone][by_doc], s[first & ~alone]])
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array([p], pa.int32()), pa.array([keys[here].astype("<i8").tobytes()]),
+                    [pa.array([p], pa.int32()), pa.array([keys.min()], pa.int64()), pa.array([keys[here].astype("<i8").tobytes()]),
                      pa.array([known[here].astype("<i4").tobytes()]), pa.array([own[here].astype("<i4").tobytes()]),
                      pa.array([sent.astype("<u8").view(np.uint8).reshape(-1, 8)[:, :5].tobytes()])],
-                    ["part", "ids", "known", "own", "shingles"],
+                    ["part", "piece", "ids", "known", "own", "shingles"],
                 )
 
     return run
@@ -152,6 +153,7 @@ def _send(bits: int):
 def _count(rows: pa.Table) -> pa.Table:
     """How many shingles of each document also occur in other texts, of one range of hashes.
 
+    The counts stay packed by the piece of the corpus that they came from.
     Five bytes of a hash are compared here.  A false match only keeps a
     document that the exact comparison drops later.
     """
@@ -163,16 +165,24 @@ def _count(rows: pa.Table) -> pa.Table:
         sent.append(wide.view("<u8").ravel())
     every = np.sort(np.concatenate(sent))
     shared = np.unique(every[1:][every[1:] == every[:-1]])
-    keys, counts = [], []
+    found, counts = [], []
     for shingles, ids, known, own in zip(sent, rows["ids"], rows["known"], rows["own"]):
         ids, known, own = (np.frombuffer(x.as_buffer(), k) for x, k in ((ids, "<i8"), (known, "<i4"), (own, "<i4")))
         mine = shingles[: own.sum()]
         at = np.searchsorted(shared, mine)
         elsewhere = (shared[np.minimum(at, len(shared) - 1)] == mine) if len(shared) else np.zeros(len(mine), bool)
         total = known + np.bincount(np.repeat(np.arange(len(ids)), own), elsewhere, len(ids)).astype(np.int64)
-        keys.append(ids[total > 0])
-        counts.append(total[total > 0])
-    return pa.table({"key": np.concatenate(keys), "shared": np.concatenate(counts)})
+        found.append(ids[total > 0].tobytes())
+        counts.append(total[total > 0].astype("<i4").tobytes())
+    return pa.table({"piece": rows["piece"], "ids": pa.array(found, pa.binary()), "shared": pa.array(counts, pa.binary())})
+
+
+def _add_up(rows: pa.Table) -> pa.Table:
+    """The counts of one piece's documents over all ranges of hashes."""
+    ids = np.frombuffer(b"".join(rows["ids"].to_pylist()), "<i8")
+    counts = np.frombuffer(b"".join(rows["shared"].to_pylist()), "<i4")
+    keys, place = np.unique(ids, return_inverse=True)
+    return pa.table({"key": keys, "shared": np.bincount(place, counts, len(keys)).astype(np.int64)})
 
 
 def _enough(inter: Column, a: Column, b: Column) -> Column:
@@ -220,7 +230,8 @@ def similar_groups(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
     size = rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     bits = max(0, math.ceil(math.log2(max(1, size / PART_BYTES))))
     sent = rows.mapInArrow(_send(bits), COUNTED)
-    shared = sent.groupBy("part").applyInArrow(_count, "key long, shared long").groupBy("key").agg(F.sum("shared").alias("shared"))
+    counted = sent.groupBy("part").applyInArrow(_count, PIECE)
+    shared = counted.groupBy("piece").applyInArrow(_add_up, "key long, shared long")
     able = same.join(shared, F.col("first") == F.col("key")).where(100 * F.col("shared") >= PERCENT * F.col("n")).select("key", "n")
     able = stored(able, "candidates")
     sets = rows.join(able.select("key"), "key").select("key", "text").mapInArrow(_stored_sets, "key long, shingles array<long>, bits array<long>")
