@@ -40,7 +40,7 @@ from tickwise.llm.tables import filled, slices, stored
 
 N = 5
 PERCENT = 75
-SLICE_BYTES = 12_000_000
+SLICE_BYTES = 6_000_000
 PART_BYTES = 12_000_000
 SIGNATURE_WORDS = 16
 
