@@ -33,7 +33,7 @@ from tickwise.llm.tables import filled, new_folder, open_store
 
 WINDOW = 10
 BLOCK_ITEMS = 20_000
-SHARD_BYTES = 8_000_000
+SHARD_BYTES = 4_000_000
 
 WORD = re.compile(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
 FOUND = "struct<n_words:long,n_hit:long,items:array<string>,spans:array<struct<start:int,end:int>>>"

@@ -39,7 +39,7 @@ from tickwise.llm.tables import filled, slices, stored
 LENGTH = 4096
 END_ID = 2
 GROUP_TOKENS = 4_000_000
-SLICE_BYTES = 12_000_000
+SLICE_BYTES = 4_000_000
 
 PLAIN = re.compile(r"[A-Za-z]+")
 PIECES = (
