@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickwise.functions.columns import safe_div, with_scalars
+from tickwise.session import checkpointed
 
 RET = "daily_return"
 
@@ -68,21 +69,38 @@ def monthly_seasonality(df: DataFrame) -> DataFrame:
 
 
 def symbol_performance(df: DataFrame, key: str = "symbol", places: int = 4) -> DataFrame:
-    """Mean, sample deviation and daily Sharpe, rounded half-even before ranking."""
+    """Mean, sample deviation and daily Sharpe per symbol, rounded half-even."""
     agg = df.where(F.col(RET).isNotNull()).groupBy(key).agg(
         F.avg(RET).alias("_m"), F.stddev_samp(RET).alias("_s")
     )
     sharpe = F.when((F.col("_s").isNull()) | (F.col("_s") == 0), F.lit(0.0)).otherwise(F.col("_m") / F.col("_s"))
-    out = agg.select(
+    return agg.select(
         key,
         F.bround("_m", places).alias("mean_return"),
         F.bround("_s", places).alias("std_return"),
         F.bround(sharpe, places).alias("sharpe"),
     )
-    # One row per symbol: a single ordered partition over a table the size
-    # of the symbol list.
-    w = Window.orderBy(F.col("sharpe").desc(), F.col(key).asc())
-    return out.withColumn("rank", F.row_number().over(w))
+
+
+def ranked(df: DataFrame, *order: Column) -> DataFrame:
+    """Add ``rank``, the place of each row in a total order, without sorting in one task.
+
+    Rows are dealt into ordered ranges and numbered within them; a range starts
+    where the counts of those before it end.  The numbered rows are kept in the
+    shared folder, so that counts and numbers come from the same ranges.
+    """
+    dealt = df.repartitionByRange(*order).sortWithinPartitions(*order)
+    # The id holds the partition above bit 33 and the row's place in it below.
+    rows = checkpointed(dealt.withColumn("_id", F.monotonically_increasing_id()))
+    part = F.shiftright("_id", 33)
+    counts = rows.groupBy(part.alias("p")).agg(F.count(F.lit(1)).alias("n"))
+    # One entry per partition, whatever the number of rows.
+    sizes = counts.agg(F.collect_list(F.struct("p", "n")).alias("_sizes"))
+    before = F.aggregate(
+        F.filter("_sizes", lambda s: s["p"] < part), F.lit(0).cast("long"), lambda total, s: total + s["n"]
+    )
+    place = F.col("_id").bitwiseAND(F.lit((1 << 33) - 1))
+    return with_scalars(rows, sizes).withColumn("rank", before + place + 1).drop("_id", "_sizes")
 
 
 def arg_extreme(df: DataFrame, value: str, metric: str, highest: bool, key: str = "symbol") -> DataFrame:

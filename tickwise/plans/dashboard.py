@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tickwise.operators import indicators as ind
-from tickwise.operators import trend
+from tickwise.operators import backtest, trend
 from tickwise.plans.technical import BASE_PANEL_SQL
 from tickwise.session import checkpointed, work_dir
 from tickwise.sources.panel import load_base_panel
@@ -77,6 +77,11 @@ def kpi_snapshot(spark: SparkSession, folder: str, period: str = "1m"):
     return kpis(load_base_panel(spark, folder), period)
 
 
+def signal_backtest(spark: SparkSession, folder: str):
+    """Would following the dashboard's signals over the whole history have beaten holding each symbol?"""
+    return backtest.follow_signals(report(load_base_panel(spark, folder), "all"))
+
+
 DASHBOARD_REPORT_SQL = f"""
 WITH {BASE_PANEL_SQL},
 k AS (SELECT * FROM (SELECT *, max(date) OVER (PARTITION BY symbol) AS last_date FROM base)

@@ -171,7 +171,9 @@ def monthly_seasonality(spark, folder):
 
 
 def symbol_performance(spark, folder):
-    return profile.symbol_performance(with_returns(spark, folder)).withColumn("rank", F.col("rank").cast("int"))
+    performance = profile.symbol_performance(with_returns(spark, folder))
+    by_sharpe = profile.ranked(performance, F.col("sharpe").desc(), F.col("symbol").asc())
+    return by_sharpe.withColumn("rank", F.col("rank").cast("int"))
 
 
 def best_and_worst(spark, folder):

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from tickwise.operators import backtest, evaluation, explain, models, splits
 from tickwise.plans.features import FEATURES, feature_table
 from tickwise.session import checkpoint_dir, checkpointed, work_dir
+from tickwise.sources.panel import read_prices
 from tickwise.sources.sinks import write_csv
 
 DEFAULT_ITER = 20
@@ -30,9 +31,16 @@ def features_once(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def model_store(spark: SparkSession, folder: str) -> str:
-    """Where the saved scaler and models for a data folder live (stable across jobs)."""
+    """Where the saved scaler and models for the present prices of a data folder live.
+
+    Jobs share them as long as the prices stay the same; changed prices name
+    another folder, so models never outlive the data that they learned from.
+    """
     root = spark.conf.get("tickwise.output.dir", None) or checkpoint_dir(spark).rstrip("/") + "/tickwise-output"
-    key = hashlib.sha1(os.path.abspath(folder).encode()).hexdigest()[:12]
+    prices = read_prices(spark, folder)
+    # A sum does not depend on the order of rows and, unlike XOR, counts repeated ones.
+    digest = prices.agg(F.count(F.lit(1)), F.sum(F.xxhash64(*prices.columns).cast("decimal(20,0)"))).first()
+    key = hashlib.sha1(f"{os.path.abspath(folder)} {digest[0]} {digest[1]}".encode()).hexdigest()[:12]
     return f"{root.rstrip('/')}/models-{key}"
 
 
@@ -196,8 +204,9 @@ def train_and_backtest(spark, folder, max_iter: int = DEFAULT_ITER, out_dir: str
     """The whole modelling run, with its report files; returns one summary row per model.
 
     Folds, four models, out-of-fold evaluation, a long-or-flat backtest of
-    each classifier on its out-of-fold rows at its best threshold, gain
-    importance and tree attributions of the last fold's models.
+    each classifier at its best threshold over every feature date (flat where
+    no fold predicted), gain importance and tree attributions of the last
+    fold's models.
     """
     out = out_dir or work_dir(spark, "modelling-run")
     features = features_once(spark, folder)
@@ -214,7 +223,8 @@ def train_and_backtest(spark, folder, max_iter: int = DEFAULT_ITER, out_dir: str
     summary = evaluation.oof_summary(cls, reg)
     write_csv(summary, f"{out}/oof_summary")
     thr = evaluation.best_threshold(cls, ["model"])
-    equity = backtest.portfolio_equity(backtest.strategy_returns(cls, thr))
+    every_day = backtest.all_rows_scored(features, cls, models.CLASSIFIERS)
+    equity = backtest.portfolio_equity(backtest.strategy_returns(every_day, thr))
     write_csv(equity, f"{out}/daily_backtest")
     risk = backtest.backtest_risk(equity)
     fitted = {m: PipelineModel.load(f"{store}/{m}") for m in models.MODELS} if folds else {}
