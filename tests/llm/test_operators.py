@@ -251,6 +251,17 @@ def test_language_model_counts_and_beats_word_counts(docs, texts):
         assert got[i].base_score == pytest.approx(base) and got[i].score < 0
 
 
+@pytest.mark.parametrize("part_bytes", [pitman_yor.PART_BYTES, 3000])
+def test_language_model_tells_words_with_one_ending_apart(spark, monkeypatch, part_bytes):
+    monkeypatch.setattr(pitman_yor, "PART_BYTES", part_bytes)
+    follows = {f"{a}{b}ing": f"{b}{a}o" for a in "bcdfg" for b in "klmnp"}
+    train = [" ".join(f"{w} {follows[w]}" for w in random.Random(i).sample(sorted(follows), 10)) for i in range(100)]
+    asked = ["bking kbo", "bking lbo", "cling lco", "cling kco"]
+    got = rows(pitman_yor.score_texts(table(spark, train + asked), F.col("doc_id") < 100))
+    # The usual successor is far likelier than one that only follows another word.
+    assert got[100].score > got[101].score + 1 and got[102].score > got[103].score + 1
+
+
 def test_pipeline_keeps_columns_and_takes_empty_tables(spark, docs, tmp_path):
     spark.createDataFrame([(1, "a b c")], "item_id long, text string").write.parquet(str(tmp_path / "benchmark.parquet"))
     for rows_in in (docs, docs.limit(0)):

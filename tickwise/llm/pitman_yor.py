@@ -1,16 +1,19 @@
 """Score texts with a hierarchical Pitman-Yor language model.
 
-A word is drawn in the restaurant of its context, here the ending of the word
-before it (its last two bytes, hashed to CONTEXTS restaurants).  All context
-restaurants share one parent, whose own base is uniform over the vocabulary and
-one unknown word.  Table counts are sampled by reseating the customers of every
-dish given all others (a Gibbs sweep by dish); predictive probabilities are
-averaged over the sweeps after the first ones.
+A word is drawn in the restaurant of its context, the whole word before it; the
+first word of a text follows the end of another.  All context restaurants share
+one parent, the restaurant of single words, whose own base is uniform over the
+vocabulary and one unknown word.  Table counts are sampled by reseating the
+customers of every dish given all others (a Gibbs sweep by dish) and averaged
+over the sweeps after the first ones, so the probabilities after each context
+sum to one.
 
 A dish is one word in all its contexts, so words are dealt by hash and sampled
-side by side; only the totals of the restaurants are shared, a fixed number of
-values that a first job sums up.  Customers of frequent dishes are reseated in
-blocks that grow with the dish.
+side by side.  The totals of the restaurants grow with the vocabulary: each part
+sends what it counted for its contexts to the tasks that add them up by context,
+and gets the totals of those contexts back.  While a part samples, the tables of
+the other parts count as one for each pair of words.  Customers of frequent
+dishes are reseated in blocks that grow with the dish.
 
 Tokens are words split at ASCII white space, A-Z in lower case, and one end per
 text.  A missing or empty text is its end alone.
@@ -19,18 +22,17 @@ text.  A missing or empty text is its end alone.
 from __future__ import annotations
 
 import math
-import uuid
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickwise.llm.tables import filled, slices, stored
+from tickwise.llm.tables import filled, slices
 
-CONTEXTS = 256
 DISCOUNT, STRENGTH = 0.8, 1.0
 SWEEPS, BURN_IN = 6, 2
 HELD_OUT = 10
@@ -38,58 +40,67 @@ SLICE_BYTES = 12_000_000
 PART_BYTES = 36_000_000
 END = np.uint64(0x5851F42D4C957F2D)
 
-SENT = "part int, piece string, n_docs int, words binary, pair_word binary, pair_context binary, pair_count binary, word binary, context binary, doc binary"
-SUMS = "piece string, sums binary"
-SCORES = "key long, n_tokens long, n_known long, base double, score double"
+# Of one piece of the texts, the pairs whose second word falls to a part: ``words`` and the number of pairs of
+# each, the context of each pair, how often it occurs, how often in training texts, and the text of each occurrence.
+SENT = "part int, piece string, n_docs int, ids binary, words binary, runs binary, contexts binary, sizes binary, trained binary, doc binary"
+ASKED = "section int, part int, whole binary, contexts binary, counts binary"
+ANSWERED = "section int, part int, whole binary, counts binary"
+SUMS = "piece string, train_tokens long, ids binary, sums binary"
+SCORES = "key long, n_tokens long, n_known long, train_tokens long, base_score double, score double"
 
 
 def tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Text number, word hash and context of every token."""
+    """Text number, word hash and the hash of the word before, for every token."""
     words = pc.ascii_split_whitespace(pc.ascii_lower(filled(texts)))
     coded = words.flatten().dictionary_encode()
     forms = coded.dictionary.to_pylist()
     hashes = np.append(pd.util.hash_array(np.array([*forms, ""], object)[:-1], categorize=False), END)
-    ending = np.array([*(sum(f.encode()[-2:][::-1][i] * 31**i for i in range(min(2, len(f.encode())))) % (CONTEXTS - 1) + 1 for f in forms), 0])
     empty = np.array([*(f == "" for f in forms), False])
     ends = words.offsets.to_numpy().astype(np.int64)[1:]
     code = np.insert(coded.indices.to_numpy().astype(np.int64), ends, len(forms))
     text = np.repeat(np.arange(len(words)), np.diff(words.offsets.to_numpy()) + 1)
     real = ~empty[code]
-    code, text = code[real], text[real]
-    context = np.append(0, ending[code[:-1]])  # after an end comes the start of a text, context 0
-    return text, hashes[code], context
+    word = hashes[code[real]]
+    return text[real], word, np.append(END, word[:-1])
 
 
-def _row(part: int, piece: str, n_docs: int, *blobs: bytes) -> pa.RecordBatch:
-    return pa.RecordBatch.from_arrays(
-        [pa.array([part], pa.int32()), pa.array([piece]), pa.array([n_docs], pa.int32()), *(pa.array([b], pa.binary()) for b in blobs)],
-        [c.split()[0] for c in SENT.split(", ")],
-    )
+def _edges(hashes: np.ndarray, bits: int) -> list[tuple[int, int]]:
+    """Where each of 2^bits equal ranges of hashes begins and ends in sorted ones."""
+    edges = np.searchsorted((hashes >> np.uint64(63 - bits)).astype(np.int64) >> 1, np.arange((1 << bits) + 1)).tolist()
+    return list(zip(edges, edges[1:]))
 
 
 def _send(bits: int):
     def run(batches):
-        for batch in slices(batches, "text", SLICE_BYTES):
+        for n, batch in enumerate(slices(batches, "text", SLICE_BYTES)):
             text, word, context = tokens(batch.column("text"))
-            train = batch.column("train").to_numpy(zero_copy_only=False)
-            # The keys wait under part -1 until the sums of all parts are in.
-            piece, ids = uuid.uuid4().hex, batch.column("key").to_numpy().astype("<i8").tobytes()
-            yield _row(-1, piece, batch.num_rows, ids, *[b""] * 6)
-            order = np.argsort(word, kind="stable")
+            order = np.lexsort((context, word))
             text, word, context = text[order], word[order], context[order]
-            part = (word >> np.uint64(63 - bits)).astype(np.int64) >> 1
-            edges = np.searchsorted(part, np.arange((1 << bits) + 1))
-            for p, (a, b) in enumerate(zip(edges[:-1].tolist(), edges[1:].tolist())):
+            first = np.flatnonzero(np.append(True, (word[1:] != word[:-1]) | (context[1:] != context[:-1])))
+            train = batch.column("train").to_numpy(zero_copy_only=False)
+            trained = np.add.reduceat(train[text].astype(np.int64), first)
+            word, context, at = word[first], context[first], np.append(first, len(text))
+            # A task that runs again must name its pieces as before.
+            piece, ids = f"{TaskContext.get().partitionId()}-{n}", batch.column("key").to_numpy().astype("<i8").tobytes()
+            for part, (a, b) in enumerate(_edges(word, bits)):
                 if a < b:
-                    words, at = np.unique(word[a:b], return_inverse=True)
-                    pairs, n = np.unique((at * CONTEXTS + context[a:b])[train[text[a:b]]], return_counts=True)
-                    columns = (words, (pairs // CONTEXTS).astype("<i4"), (pairs % CONTEXTS).astype("u1"), n.astype("<i4"),
-                               at.astype("<i4"), context[a:b].astype("u1"), text[a:b].astype("<u2"))
-                    yield _row(p, piece, batch.num_rows, *(c.tobytes() for c in columns))
+                    words, runs = np.unique(word[a:b], return_counts=True)
+                    columns = (words, runs.astype("<i4"), context[a:b], np.diff(at[a : b + 1]).astype("<i4"),
+                               trained[a:b].astype("<i4"), text[at[a] : at[b]].astype("<u2"))
+                    # Every text has an end, so the keys go where the ends go.
+                    blobs = (ids if END in words else None, *(c.tobytes() for c in columns))
+                    yield pa.RecordBatch.from_arrays(
+                        [pa.array([part], pa.int32()), pa.array([piece]), pa.array([batch.num_rows], pa.int32()), *(pa.array([x], pa.binary()) for x in blobs)],
+                        [c.split()[0] for c in SENT.split(", ")],
+                    )
 
     return run
 
 
+def _read(column: pa.ChunkedArray, kind: str) -> list[np.ndarray]:
+    return [np.frombuffer(x.as_buffer(), kind) for x in column]
+
+
 def seat(customers: np.ndarray, opening: np.ndarray, rng: np.random.Generator) -> np.ndarray:
     """Tables of dishes with so many customers; ``opening`` weighs a new table against the seated customers."""
     tables, seated = np.minimum(customers, 1).astype(float), 1
@@ -107,77 +118,130 @@ class Dishes:
     """Words of one range of hashes with their customers in every restaurant."""
 
     def __init__(self, rows: pa.Table):
-        read = lambda name, kind: [np.frombuffer(x.as_buffer(), kind) for x in rows[name]]
-        words = read("words", "<u8")
-        self.words = np.unique(np.concatenate(words))
-        keys = [np.searchsorted(self.words, w)[i] * CONTEXTS + c for w, i, c in zip(words, read("pair_word", "<i4"), read("pair_context", "u1"))]
-        self.pairs, at = np.unique(np.concatenate(keys), return_inverse=True)
-        self.customers = np.bincount(at, np.concatenate(read("pair_count", "<i4")), len(self.pairs)).astype(np.int64)
-        self.word, self.context = self.pairs // CONTEXTS, self.pairs % CONTEXTS
+        word = np.concatenate([np.repeat(w, n) for w, n in zip(_read(rows["words"], "<u8"), _read(rows["runs"], "<i4"))])
+        self.words, word = np.unique(word, return_inverse=True)
+        self.contexts, context = np.unique(np.concatenate(_read(rows["contexts"], "<u8")), return_inverse=True)
+        # A part has millions of pairs, so arrays are reused and kept narrow.
+        word *= len(self.contexts)
+        word += context
+        del context
+        pairs, pair = np.unique(word, return_inverse=True)
+        del word
+        self.pair = pair.astype(np.int32)
+        del pair
+        self.customers = np.bincount(self.pair, np.concatenate(_read(rows["trained"], "<i4")), len(pairs)).astype(np.int64)
+        self.word, self.context = (x.astype(np.int32) for x in np.divmod(pairs, len(self.contexts)))
         self.count = np.bincount(self.word, self.customers, len(self.words))
 
-    def sample(self, customers, tables, parent_customers: float, parent_tables: float, vocabulary: float):
-        """Sweeps of (tables per pair, parent probability per word), given the totals of the restaurants."""
-        rng = np.random.default_rng(int(self.words[0] >> np.uint64(1)) if len(self.words) else 0)
-        base = 1 / (vocabulary + 1)
-        open_parent = STRENGTH + DISCOUNT * parent_tables
-        parent = np.full(len(self.words), base)
-        for _ in range(SWEEPS):
-            own = seat(self.customers, (STRENGTH + DISCOUNT * tables[self.context]) * parent[self.word], rng)
-            sent_up = np.bincount(self.word, own, len(self.words))
-            above = seat(sent_up.astype(np.int64), np.full(len(sent_up), open_parent * base), rng)
-            parent = (sent_up - DISCOUNT * above + open_parent * base) / (STRENGTH + parent_customers)
-            yield own, above, parent
+    def by_context(self, values: np.ndarray) -> np.ndarray:
+        return np.bincount(self.context, values, len(self.contexts))
 
+    def sample(self, whole: np.ndarray, pairs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Mean tables of every pair and, in the parent, of every word.
 
-def _totals(rows: pa.Table) -> pa.Table:
+        ``whole`` and ``pairs`` are totals of all parts: see ``_ask``.
+        """
+        rng = np.random.default_rng(int(self.words[0] >> np.uint64(1)))
+        _, all_pairs, vocabulary = whole[:3]
+        known = np.minimum(self.count, 1)
+        base = 1 / (vocabulary + 1)
+        # One customer sits at one table; only pairs with more have tables to sample.
+        busy = np.flatnonzero(self.customers > 1)
+        customers, word, context = self.customers[busy], self.word[busy], self.context[busy]
+        once = np.bincount(self.word, np.minimum(self.customers, 1), len(self.words))
+        tables, parent_tables, parent = pairs, vocabulary, np.full(len(self.words), base)
+        mean, mean_above = np.zeros(len(busy)), np.zeros(len(known))
+        for sweep in range(SWEEPS):
+            more = seat(customers, (STRENGTH + DISCOUNT * tables[context]) * parent[word], rng) - 1
+            sent_up = once + np.bincount(word, more, len(self.words))
+            above = seat(sent_up.astype(np.int64), np.full(len(sent_up), (STRENGTH + DISCOUNT * parent_tables) * base), rng)
+            tables = pairs + np.bincount(context, more, len(self.contexts))
+            parent_tables = vocabulary + (above - known).sum()
+            parent = sent_up - DISCOUNT * above + (STRENGTH + DISCOUNT * parent_tables) * base
+            parent /= STRENGTH + all_pairs + more.sum()
+            if sweep >= BURN_IN:
+                mean += more / (SWEEPS - BURN_IN)
+                mean_above += above / (SWEEPS - BURN_IN)
+        own = np.minimum(self.customers, 1).astype(float)
+        own[busy] += mean
+        return own, mean_above
+
+
+def _ask(bits: int, rows: pa.Table, answers: pa.Table | None = None) -> pa.Table:
+    """What a part adds to the totals, in one row for each section of the contexts.
+
+    ``whole`` holds the training tokens, pairs, vocabulary, tables and tables of
+    the parent; ``counts`` the customers, pairs and tables of each context.
+    Tables are sampled once the other totals are known.
+    """
     dishes = Dishes(rows)
-    customers = np.bincount(dishes.context, dishes.customers, CONTEXTS)
-    known = float((dishes.count > 0).sum())
-    # The first job has only its own share of the totals, which is enough to start from.
-    for own, above, _ in dishes.sample(customers, customers / 2, customers.sum() / 2, known, known):
-        pass
-    tables = np.bincount(dishes.context, own, CONTEXTS)
-    # The parent's tables and the vocabulary ride along as a last restaurant.
-    return pa.table({"context": np.arange(CONTEXTS + 1), "customers": np.append(customers, known), "tables": np.append(tables, above.sum())})
-
-
-def _score(customers: np.ndarray, tables: np.ndarray):
-    vocabulary, parent_tables = customers[-1], tables[-1]
-    customers, tables = customers[:-1], tables[:-1]
-
-    def run(rows: pa.Table) -> pa.Table:
-        dishes = Dishes(rows)
-        mean, parents, n = np.zeros(len(dishes.pairs)), np.zeros(len(dishes.words)), SWEEPS - BURN_IN
-        for i, (own, _, parent) in enumerate(dishes.sample(customers, tables, tables.sum(), parent_tables, vocabulary)):
-            if i >= BURN_IN:
-                mean += (dishes.customers - DISCOUNT * own) / n
-                parents += parent / n
-        opening, whole = STRENGTH + DISCOUNT * tables, STRENGTH + customers
-        out = []
-        for row in zip(*(rows[c] for c in ("words", "word", "context", "doc"))):
-            words, word, context, doc = (np.frombuffer(x.as_buffer(), k) for x, k in zip(row, ("<u8", "<i4", "u1", "<u2")))
-            word = np.searchsorted(dishes.words, words)[word]
-            pair = word * CONTEXTS + context
-            at = np.minimum(np.searchsorted(dishes.pairs, pair), max(0, len(dishes.pairs) - 1))
-            own = np.where(dishes.pairs[at] == pair, mean[at], 0.0) if len(dishes.pairs) else 0.0
-            p = (own + opening[context] * parents[word]) / whole[context]
-            count = dishes.count[word]
-            n_docs = rows["n_docs"][len(out)].as_py()
-            out.append(np.stack([np.bincount(doc, x, n_docs) for x in (np.ones(len(doc)), count > 0, np.log10(count + 0.1), np.log10(p))]).tobytes())
-        return pa.table({"piece": rows["piece"], "sums": pa.array(out, pa.binary())})
-
-    return run
+    tables, above = np.zeros(len(dishes.customers)), np.zeros(1)
+    if answers is not None:
+        whole, (_, pairs, _) = _totals(answers)
+        tables, above = dishes.sample(whole, pairs)
+    once = np.minimum(dishes.customers, 1)
+    whole = np.array([dishes.customers.sum(), once.sum(), (dishes.count > 0).sum(), tables.sum(), above.sum()], "<f8").tobytes()
+    counts = np.stack([dishes.by_context(x) for x in (dishes.customers, once, tables)]).astype("<f4")
+    edges = _edges(dishes.contexts, bits)
+    return pa.table({
+        "section": pa.array(range(len(edges)), pa.int32()),
+        "part": pa.array([rows["part"][0].as_py()] * len(edges), pa.int32()),
+        "whole": pa.array([whole] * len(edges), pa.binary()),
+        "contexts": pa.array([dishes.contexts[a:b].tobytes() for a, b in edges], pa.binary()),
+        "counts": pa.array([counts[:, a:b].tobytes() for a, b in edges], pa.binary()),
+    })
+
+
+def _answer(rows: pa.Table) -> pa.Table:
+    """Add up the counts of each context in a section and give every part the totals of its own contexts."""
+    contexts = _read(rows["contexts"], "<u8")
+    at = np.unique(np.concatenate(contexts), return_inverse=True)[1]
+    counts = np.concatenate([c.reshape(3, -1) for c in _read(rows["counts"], "<f4")], axis=1)
+    totals = np.stack([np.bincount(at, c)[at] for c in counts])
+    ends = np.cumsum([len(c) for c in contexts])[:-1]
+    # In one order, so that the same sums come out when a task runs again.
+    whole = np.sum(sorted(map(tuple, _read(rows["whole"], "<f8"))), axis=0).tobytes()
+    return pa.table({
+        "section": rows["section"], "part": rows["part"], "whole": pa.array([whole] * len(contexts), pa.binary()),
+        "counts": pa.array([t.astype("<f4").tobytes() for t in np.split(totals, ends, axis=1)], pa.binary()),
+    })
+
+
+def _totals(answers: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    answers = answers.sort_by("section")
+    counts = np.concatenate([c.reshape(3, -1) for c in _read(answers["counts"], "<f4")], axis=1)
+    return _read(answers["whole"][:1], "<f8")[0], counts.astype(float)
+
+
+def _score(rows: pa.Table, answers: pa.Table) -> pa.Table:
+    dishes = Dishes(rows)
+    whole, (customers, pairs, tables) = _totals(answers)
+    n, _, vocabulary, all_tables, parent_tables = whole
+    own, above = dishes.sample(whole, pairs)  # the same tables as those in the totals
+    parent = np.bincount(dishes.word, own, len(dishes.words)) - DISCOUNT * above
+    parent = (parent + (STRENGTH + DISCOUNT * parent_tables) / (vocabulary + 1)) / (STRENGTH + all_tables)
+    p = dishes.customers - DISCOUNT * own + (STRENGTH + DISCOUNT * tables[dishes.context]) * parent[dishes.word]
+    p = np.log10(p / (STRENGTH + customers[dishes.context]))
+    known = (dishes.count > 0)[dishes.word]
+    base = np.log10((dishes.count + 0.1) / (n + 0.1 * (vocabulary + 1)))[dishes.word]
+    out, start = [], 0
+    for sizes, doc, n_docs in zip(_read(rows["sizes"], "<i4"), _read(rows["doc"], "<u2"), rows["n_docs"].to_pylist()):
+        pair = np.repeat(dishes.pair[start : start + len(sizes)], sizes)
+        start += len(sizes)
+        out.append(np.stack([np.bincount(doc, x, n_docs) for x in (None, known[pair], base[pair], p[pair])]).astype("<f8").tobytes())
+    return pa.table({
+        "piece": rows["piece"], "train_tokens": pa.array([int(n)] * len(out), pa.int64()), "ids": rows["ids"], "sums": pa.array(out, pa.binary())
+    })
 
 
 def _add(rows: pa.Table) -> pa.Table:
     """Sum the parts of one piece; its keys come in the row that has them."""
     ids = next(np.frombuffer(x.as_buffer(), "<i8") for x in rows["ids"] if x.is_valid)
-    total = np.zeros((4, len(ids)))
-    for x in rows["sums"]:
-        if x.is_valid:
-            total += np.frombuffer(x.as_buffer(), "<f8").reshape(4, -1)
-    return pa.table({"key": ids, "n_tokens": total[0].astype(np.int64), "n_known": total[1].astype(np.int64), "base": total[2], "score": total[3]})
+    total = sum(x.reshape(4, -1) for x in _read(rows["sums"], "<f8"))
+    return pa.table({
+        "key": ids, "n_tokens": total[0].astype(np.int64), "n_known": total[1].astype(np.int64),
+        "train_tokens": pa.array([rows["train_tokens"][0].as_py()] * len(ids), pa.int64()), "base_score": total[2], "score": total[3],
+    })
 
 
 def score_texts(docs: DataFrame, train, key: str = "doc_id", text: str = "text") -> DataFrame:
@@ -189,19 +253,13 @@ def score_texts(docs: DataFrame, train, key: str = "doc_id", text: str = "text")
     rows = docs.select(F.col(key).cast("long").alias("key"), F.col(text).alias("text"), train.alias("train")).where("key is not null")
     size = rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     bits = max(0, math.ceil(math.log2(max(1, size / PART_BYTES))))
-    sent = stored(rows.mapInArrow(_send(bits), SENT), "tokens-by-word")
-    pairs = sent.where("part >= 0").select("part", "words", "pair_word", "pair_context", "pair_count")
-    sums = pairs.groupBy("part").applyInArrow(_totals, "context long, customers double, tables double")
-    sums = sums.groupBy("context").agg(F.sum("customers").alias("customers"), F.sum("tables").alias("tables")).orderBy("context").toArrow()
-    customers, tables = (sums[c].to_numpy() if len(sums) else np.zeros(CONTEXTS + 1) for c in ("customers", "tables"))
-    n, vocabulary = float(customers[:-1].sum()), float(customers[-1])
-    sums = sent.where("part >= 0").groupBy("part").applyInArrow(_score(customers, tables), SUMS)
-    keys = sent.where("part < 0").select("piece", F.lit(None).cast("binary").alias("sums"), F.col("words").alias("ids"))
-    found = sums.withColumn("ids", F.lit(None).cast("binary")).unionByName(keys).groupBy("piece").applyInArrow(_add, SCORES)
-    return found.select(
-        F.col("key").alias(key), "n_tokens", "n_known", F.lit(int(n)).cast("long").alias("train_tokens"),
-        (F.col("base") - F.col("n_tokens") * math.log10(n + 0.1 * (vocabulary + 1))).alias("base_score"), "score",
-    )
+    # All three passes over the parts read the files of this one exchange.
+    sent = rows.mapInArrow(_send(bits), SENT).repartition("part")
+    answers = lambda asked: asked.groupBy("section").applyInArrow(_answer, ANSWERED).groupBy("part")
+    counted = answers(sent.groupBy("part").applyInArrow(lambda rows: _ask(bits, rows), ASKED))
+    seated = answers(sent.groupBy("part").cogroup(counted).applyInArrow(lambda rows, found: _ask(bits, rows, found), ASKED))
+    found = sent.groupBy("part").cogroup(seated).applyInArrow(_score, SUMS).groupBy("piece").applyInArrow(_add, SCORES)
+    return found.withColumnRenamed("key", key)
 
 
 def document_scores(spark: SparkSession, folder: str) -> DataFrame:
