@@ -220,6 +220,17 @@ def test_best_branch_of_a_tree_is_formatted(spark):
     assert chat.format_conversations(messages, branches=2).count() == 2
 
 
+def test_every_row_of_a_conversation_stored_by_turn_is_kept(spark):
+    # Made-up turns: one repeated row, two rows of one turn, and one without a turn.
+    told = [(1, 0, "user", "hi"), (1, 1, "assistant", "yes"), (1, 1, "assistant", "yes"), (1, 2, "user", "b"), (1, 2, "user", "a"), (1, None, "system", "s")]
+    table = spark.createDataFrame(told, "conv_id long, turn int, role string, text string")
+    row = chat.format_conversations(chat.threads(table)).first()
+    assert chat.read_turns(row.text) == [
+        ("system", "s"), ("user", "hi"), ("assistant", "yes"), ("assistant", "yes"), ("user", "a"), ("user", "b")
+    ]
+    assert len(row["mask"]) == 2
+
+
 def test_trees_learn_a_rule_they_have_not_seen():
     rng = np.random.default_rng(0)
     x = rng.random((4000, len(quality_model.FEATURES)))

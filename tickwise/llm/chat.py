@@ -49,19 +49,14 @@ def unescape(text: str) -> str:
 def threads(rows: DataFrame) -> DataFrame:
     """Messages (conv_id, node, parent, role, text, score) of conversations stored as rows by turn.
 
-    Repeated rows are one message.  Different rows of one turn are alternative
-    replies; the next turn answers the first of them.
+    Every row is a message that answers the row before it, repeated rows
+    included.  Rows of one turn are ordered by role and text, and rows without a
+    turn come first.
     """
-    rows = rows.select(
-        "conv_id", "turn", F.coalesce("role", F.lit("")).alias("role"), F.coalesce("text", F.lit("")).alias("text")
-    ).distinct()
-    rows = rows.withColumn("node", F.xxhash64("turn", "role", "text"))
-    before = Window.partitionBy("conv_id").orderBy("turn")
-    turns = rows.groupBy("conv_id", "turn").agg(F.min("node").alias("first"))
-    turns = turns.select("conv_id", F.col("turn").alias("at"), F.lag("first").over(before).alias("parent"))
-    return (
-        rows.join(turns.withColumnRenamed("conv_id", "of"), F.col("of").eqNullSafe(F.col("conv_id")) & F.col("at").eqNullSafe(F.col("turn")))
-        .select("conv_id", "node", "parent", "role", "text", F.lit(0.0).alias("score"))
+    rows = rows.select("conv_id", "turn", F.coalesce("role", F.lit("")).alias("role"), F.coalesce("text", F.lit("")).alias("text"))
+    place = F.row_number().over(Window.partitionBy("conv_id").orderBy("turn", "role", "text")).cast("long")
+    return rows.select(
+        "conv_id", place.alias("node"), F.when(place > 1, place - 1).alias("parent"), "role", "text", F.lit(0.0).alias("score")
     )
 
 
