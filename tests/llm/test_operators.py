@@ -88,6 +88,17 @@ def test_secrets_are_found_and_redacted():
     assert secret_scan.find_spans(None) == [] and secret_scan.redact_text(None) is None
 
 
+def test_secrets_beside_a_pattern_in_one_string_are_redacted():
+    # Made-up keys.
+    secret, access = "q7Zp4Lk9Xw2Vb8Nt5Rj3Hs6Yd1Gm0Fc4Ta9Ue2Wi", "AKIA" + "A1B2" * 4
+    for text in (f"{access}/{secret}", f"{'0f' * 16}_{secret}", f"{secret}/{access}/{secret[::-1]}"):
+        clean = secret_scan.redact_text(f"id {text} end")
+        assert clean.startswith("id [") and clean.endswith("] end")
+        assert not any(secret[i : i + 6] in clean or secret[::-1][i : i + 6] in clean for i in range(len(secret) - 5))
+        spans = secret_scan.find_spans(text)
+        assert all(a[1] <= b[0] for a, b in zip(spans, spans[1:]))
+
+
 def test_fm_index_finds_every_occurrence():
     rng = np.random.default_rng(3)
     lengths = np.array([0, 300, 1, 300, 0, 50])

@@ -88,6 +88,23 @@ def _looks_random(chars: str) -> float | None:
     return MIN_ENTROPY["base64"]
 
 
+def _uncovered(spans: list[tuple[int, int, str]], covers: list[tuple[int, int]]) -> list[tuple[int, int, str]]:
+    """What is left of ``spans`` outside the sorted ``covers``: a pattern may report only a part of a random string."""
+    left, first = [], 0
+    for start, end, kind in spans:
+        while first < len(covers) and covers[first][1] <= start:
+            first += 1
+        for a, b in covers[first:]:
+            if a >= end:
+                break
+            if a > start:
+                left.append((start, a, kind))
+            start = max(start, b)
+        if start < end:
+            left.append((start, end, kind))
+    return left
+
+
 def find_spans(text: str | None) -> list[tuple[int, int, str]]:
     """All spans (start, end, kind) of a text, by start and then in the order of KINDS."""
     if not text:
@@ -104,8 +121,7 @@ def find_spans(text: str | None) -> list[tuple[int, int, str]]:
         least = _looks_random(chars)
         if least is not None:
             entropy += [(at + i, at + j, "entropy") for i, j in random_stretches(chars, least)]
-    # What a pattern has already reported isn't reported twice.
-    found += [e for e in entropy if not any(e[0] < end and start < e[1] for start, end, _ in found)]
+    found += _uncovered(entropy, sorted((start, end) for start, end, _ in found))
     return sorted(found, key=lambda s: (s[0], KINDS.index(s[2])))
 
 
