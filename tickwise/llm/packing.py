@@ -40,6 +40,7 @@ LENGTH = 4096
 END_ID = 2
 GROUP_TOKENS = 4_000_000
 SLICE_BYTES = 4_000_000
+KNOWN_WORDS = 100_000
 
 PLAIN = re.compile(r"[A-Za-z]+")
 PIECES = (
@@ -55,7 +56,17 @@ def encode_words(tokenizer: Tokenizer, words: list[str]) -> list[list[int]]:
     return [[t.id for t in model.tokenize(w.lower())] if p else next(rest).ids for w, p in zip(words, plain)]
 
 
-def encode_texts(tokenizer: Tokenizer, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+def _encode_new(tokenizer: Tokenizer, words: list[str], known: dict[str, list[int]]) -> list[list[int]]:
+    """Ids of each word; ``known`` keeps those of the first ``KNOWN_WORDS`` words between calls."""
+    new = [w for w in words if w not in known]
+    found = dict(zip(new, encode_words(tokenizer, new)))
+    out = [known[w] if w in known else found[w] for w in words]
+    if len(known) < KNOWN_WORDS:
+        known.update(found)
+    return out
+
+
+def encode_texts(tokenizer: Tokenizer, texts: pa.Array, known: dict[str, list[int]] | None = None) -> tuple[np.ndarray, np.ndarray]:
     """All ids of the texts and where each text's ids end; END_ID closes every text.
 
     The tokenizer never joins characters across white space, so each distinct
@@ -63,7 +74,7 @@ def encode_texts(tokenizer: Tokenizer, texts: pa.Array) -> tuple[np.ndarray, np.
     """
     words = pc.ascii_split_whitespace(filled(texts))
     coded = words.flatten().dictionary_encode()
-    of_word = [*encode_words(tokenizer, coded.dictionary.to_pylist()), [END_ID]]
+    of_word = [*_encode_new(tokenizer, coded.dictionary.to_pylist(), {} if known is None else known), [END_ID]]
     lengths = np.fromiter(map(len, of_word), np.int64, len(of_word))
     ids = np.fromiter((i for w in of_word for i in w), np.uint32, int(lengths.sum()))
     # The end mark is a last word of every text.
@@ -87,8 +98,9 @@ def tokenize(docs: DataFrame, tokenizer: str, key: str = "doc_id", text: str = "
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         model = Tokenizer.from_file(os.path.join(os.environ.get("TOKENIZER_DIR", ""), tokenizer))
         kind, width = (np.dtype("<u2"), 2) if model.get_vocab_size() <= 1 << 16 else (np.dtype("<u4"), 4)
+        known: dict[str, list[int]] = {}
         for batch in slices(batches, "text", SLICE_BYTES):
-            ids, ends = encode_texts(model, batch.column("text"))
+            ids, ends = encode_texts(model, batch.column("text"), known)
             starts = np.concatenate([[0], ends[:-1]]).astype(np.int64)
             edges = np.concatenate([[0], ends]) * width
             blob = pa.Array.from_buffers(

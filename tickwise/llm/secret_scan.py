@@ -49,7 +49,8 @@ MIN_ENTROPY = {"hex": 3.0, "base64": 3.8}
 ALLOWED = (
     re.compile(r"[0-9A-Fa-f]{8}(-[0-9A-Fa-f]{4}){3}-[0-9A-Fa-f]{12}"),  # UUID
     re.compile(r".*(EXAMPLE|example|XXXX|xxxx|0123456789|abcdefgh).*"),  # placeholder
-    re.compile(r"(/+[A-Za-z0-9_-]{0,15})+/*"),  # path of short names
+    # Path of short names.  Every slash ends one name, so long runs of slashes are read in one way only.
+    re.compile(r"/(?:[A-Za-z0-9_-]{0,15}/)*[A-Za-z0-9_-]{0,15}"),
 )
 
 SPAN = pa.struct([("kind", pa.string()), ("start", pa.int32()), ("end", pa.int32())])
@@ -58,7 +59,7 @@ SPANS = "array<struct<kind:string,start:int,end:int>>"
 
 def random_stretches(chars: str, least: float) -> list[tuple[int, int]]:
     """Merged windows of ``chars`` whose entropy reaches ``least`` bits a character."""
-    weigh = [0.0] + [c * log2(c) for c in range(1, WINDOW + 1)]
+    weigh = [0.0] + [c * log2(c) for c in range(1, WINDOW + 2)]
     counts: dict[str, int] = {}
     weight, found = 0.0, []
     for i, c in enumerate(chars):

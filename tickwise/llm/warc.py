@@ -28,9 +28,10 @@ import gzip
 import hashlib
 import json
 import posixpath
+import re
 import uuid
 import zlib
-from urllib.parse import urlsplit
+from urllib.parse import quote, urlsplit
 
 import pyarrow as pa
 from pyarrow import dataset
@@ -64,9 +65,14 @@ CAPTURE, BLOCK, PLACE, RECORD = map(_schema, (CAPTURE_TYPES, BLOCK_TYPES, PLACE_
 
 
 def url_key(url: str | None) -> str:
-    """The URL with its host reversed, so that a domain's pages sort together."""
-    if not url:
-        return "-"
+    """The URL with its host reversed, so that a domain's pages sort together.
+
+    White space is escaped, as it ends the key in a line of the index.
+    """
+    return re.sub(r"\s", lambda m: quote(m[0]), _reversed(url)) if url else "-"
+
+
+def _reversed(url: str) -> str:
     try:
         parts = urlsplit(url if "//" in url else f"//{url}")
         host = (parts.hostname or "").removeprefix("www.")
