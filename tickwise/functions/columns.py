@@ -15,6 +15,9 @@ from pyspark.sql import functions as F
 # optional exponent.  Thousands separators, blanks and words do not match.
 NUMBER_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 
+# Averages closer than this share of their value are equal.
+TIE = 1e-11
+
 # A vendor bar date: a calendar date written YYYY-MM-DD, optionally followed
 # by a midnight time of day.
 VENDOR_DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}( 00:00:00)?$"
@@ -35,6 +38,15 @@ def safe_div(num: Column, den: Column) -> Column:
     return F.try_divide(num, den)
 
 
+def above(a: Column, b: Column) -> Column:
+    """Whether a is greater than b by more than rounding.
+
+    Two averages of the same prices can differ in their last digits although
+    they are equal; ``TIE`` is far below the smallest real difference.
+    """
+    return a - b > F.abs(b) * F.lit(TIE)
+
+
 def safe_corr(x: str | Column, y: str | Column) -> Column:
     """Pearson correlation over rows where both are non-null.
 

@@ -15,7 +15,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tickwise.functions.columns import flag, safe_div
+from tickwise.functions.columns import above, flag, safe_div
 from tickwise.operators.recurrence import RN, Smooth, smooth
 
 KEY = "symbol"
@@ -353,7 +353,7 @@ def ma_cross_state(df, fast=10, slow=20, name="ma_cross", key=KEY, order=ORDER):
     """1 while the fast mean is above the slow mean, else 0 (warm-up too)."""
     f = full(F.avg, F.col("close"), fast, key, order)
     s = full(F.avg, F.col("close"), slow, key, order)
-    return df.withColumn(name, flag(f > s))
+    return df.withColumn(name, flag(above(f, s)))
 
 
 def price_features(df):

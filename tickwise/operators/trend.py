@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tickwise.functions.columns import bool_or_false, safe_div
+from tickwise.functions.columns import above, bool_or_false, safe_div
 from tickwise.operators.indicators import KEY, ORDER, moving_averages, prev, series
 
 
@@ -20,8 +20,8 @@ def ma_crosses(df: DataFrame, fast=5, slow=20, key=KEY, order=ORDER) -> DataFram
     pf, ps = prev(f, 1, key, order), prev(s, 1, key, order)
     return df.withColumns(
         {
-            "golden_cross": bool_or_false((F.col(f) > F.col(s)) & (pf <= ps)),
-            "death_cross": bool_or_false((F.col(f) < F.col(s)) & (pf >= ps)),
+            "golden_cross": bool_or_false(above(F.col(f), F.col(s)) & ~above(pf, ps)),
+            "death_cross": bool_or_false(above(F.col(s), F.col(f)) & ~above(ps, pf)),
         }
     )
 
@@ -31,7 +31,7 @@ def trend_regime(df: DataFrame, fast=5, slow=20, key=KEY, order=ORDER) -> DataFr
     f, s = f"ma_{fast}", f"ma_{slow}"
     if f not in df.columns:
         df = moving_averages(df, (fast, slow), prefix="ma_", key=key, order=order)
-    trend = F.when(F.col(f) > F.col(s), "Uptrend").when(F.col(f) < F.col(s), "Downtrend").otherwise("Sideways")
+    trend = F.when(above(F.col(f), F.col(s)), "Uptrend").when(above(F.col(s), F.col(f)), "Downtrend").otherwise("Sideways")
     return df.withColumns({"trend": trend, "ma_distance": F.col(f) - F.col(s)})
 
 

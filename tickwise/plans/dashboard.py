@@ -64,6 +64,18 @@ def kpis(base: DataFrame, period: str) -> DataFrame:
     )
 
 
+def newest_readings(bars: DataFrame) -> DataFrame:
+    """Each ticker's newest bar with the dashboard's indicators and signal over all of its bars."""
+    df = period_indicators(bars.withColumnRenamed("ticker", "symbol"), "all")
+    before = F.lag("close").over(Window.partitionBy("symbol").orderBy("date"))
+    df = df.select(
+        F.col("symbol").alias("ticker"), F.col("date").alias("last_date"), F.col("close").alias("last_close"), F.col("volume").alias("last_volume"),
+        (F.col("close") - before).alias("change"), "rsi", "macd", "signal_line", "signal",
+    )
+    newest = df.groupBy("ticker").agg(F.max_by(F.struct(*df.columns[1:]), "last_date").alias("bar"))
+    return newest.select("ticker", "bar.*")
+
+
 def dashboard_report(spark: SparkSession, folder: str, period: str = "1m", out_dir: str | None = None):
     """Dashboard rows per symbol for a period, exported as headed CSV."""
     out = checkpointed(report(load_base_panel(spark, folder), period))

@@ -32,9 +32,11 @@ WARM_UP = 50
 FACTORS = [11 / 13, 25 / 27, 13 / 14, 20 / 21, 0.8]
 
 
-def build_features(base: DataFrame, warm_up: int = WARM_UP) -> DataFrame:
+def build_features(base: DataFrame, warm_up: int = WARM_UP, newest: bool = False) -> DataFrame:
     """Feature rows of a base panel: rows warm_up..n-1 of each symbol, 39 columns.
 
+    With ``newest``, only each symbol's last row, which has no next-day label yet.
+
     After the row number, every window is ordered by (block, date) and every
     recurrence shares one block length, so the whole chain sorts each
     symbol's rows twice and shuffles by symbol once; the recursive features
@@ -59,7 +61,8 @@ def build_features(base: DataFrame, warm_up: int = WARM_UP) -> DataFrame:
     first = [ind.ema_adjusted_part((12, 26)), ind.rsi_wilder_part((14, 21), order=o), macd_first, adx_first]
     df = ind.run_parts(df, first, order=o, block=size)
     df = ind.run_parts(df, [macd_second, adx_second], order=o, block=size)
-    out = df.where((F.col(RN) >= warm_up) & (F.col(RN) < F.col("_n")))
+    wanted = F.col(RN) == F.col("_n") if newest else F.col(RN) < F.col("_n")
+    out = df.where((F.col(RN) >= warm_up) & wanted)
     return out.select(*FEATURE_TABLE_COLUMNS)
 
 

@@ -172,9 +172,9 @@ ma AS (
 ),
 flags AS (
   SELECT *,
-    CASE WHEN ma_5 > ma_20 THEN 'Uptrend' WHEN ma_5 < ma_20 THEN 'Downtrend' ELSE 'Sideways' END AS trend,
-    coalesce(ma_5 > ma_20 AND lag(ma_5) OVER s <= lag(ma_20) OVER s, false) AS golden,
-    coalesce(ma_5 < ma_20 AND lag(ma_5) OVER s >= lag(ma_20) OVER s, false) AS death
+    CASE WHEN ma_5 - ma_20 > 1e-11 * ma_20 THEN 'Uptrend' WHEN ma_20 - ma_5 > 1e-11 * ma_5 THEN 'Downtrend' ELSE 'Sideways' END AS trend,
+    coalesce(ma_5 - ma_20 > 1e-11 * ma_20 AND lag(ma_5) OVER s - lag(ma_20) OVER s <= 1e-11 * lag(ma_20) OVER s, false) AS golden,
+    coalesce(ma_20 - ma_5 > 1e-11 * ma_5 AND lag(ma_20) OVER s - lag(ma_5) OVER s <= 1e-11 * lag(ma_5) OVER s, false) AS death
   FROM ma WINDOW s AS (PARTITION BY symbol ORDER BY date)
 )
 SELECT symbol, count(*) AS rows,
