@@ -70,3 +70,13 @@ def test_vendor_files_with_two_headers(spark, tmp_path):
         (7, "X1", None, None, None, None, None, None, None),
         (8, "Y", "2021-01-04 00:00:00", 1.0, 3.0, 1.0, 2.0, None, None),
     ], key=str)
+
+
+def test_vendor_files_may_have_tickers_that_read_as_numbers(spark, tmp_path):
+    # Made-up files: the third also has a bar without a date whose fields are all equal.
+    for batch, ticker, extra in ((1, "600519", ""), (2, "NAN", ""), (3, "ABC", ",7,7,7,7,7,7\n")):
+        (tmp_path / f"batch_id={batch}").mkdir()
+        lines = f"Date,Open,High,Low,Close,Adj Close,Volume\n{','.join(['', *[ticker] * 6])}\n{extra}2021-01-04,1,2,1,2,2,10\n"
+        (tmp_path / f"batch_id={batch}" / "bars.csv").write_text(lines)
+    got = sorted((r.ticker, r.date or "", r.volume) for r in csv_files.read_vendor_csv(spark, str(tmp_path)).collect())
+    assert got == [("600519", "2021-01-04", 10), ("ABC", "", 7), ("ABC", "2021-01-04", 10), ("NAN", "2021-01-04", 10)]
