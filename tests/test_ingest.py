@@ -146,25 +146,29 @@ def test_download_in_several_files_keeps_all_rows(spark):
         assert sorted(r.date.day for r in clean.collect()) == list(range(1, 11))
 
 
-def test_stopped_registry_write_hides_no_ticker(spark, monkeypatch):
-    # Made-up downloads of two tickers; the run that brings the second stops before its registry entry.
+def test_stopped_run_leaves_every_ticker_as_it_was(spark, monkeypatch):
+    # Made-up downloads; the run that brings a newer AAA1 and a first BBB2 stops before its registry entry.
     import datetime as dt
 
     def bars(ticker, batch):
-        rows = [("2021-03-0%d" % d, 1.0, 2.0, 0.5, 1.5, 1.4, 100, ticker, batch, dt.datetime(2021, 3, 10)) for d in range(1, 4)]
+        rows = [("2021-03-0%d" % d, 1.0, 2.0, 0.5, 1.5, 1.4, 100 * batch, ticker, batch, dt.datetime(2021, 3, 10 + batch)) for d in range(1, 4)]
         return spark.createDataFrame(rows, vendor.VENDOR_SCHEMA)
 
-    def tickers():
-        return {r.ticker for r in layers.read_clean().collect()}
+    def volumes():
+        return sorted((r.ticker, r.volume) for r in layers.read_clean().collect())
 
     def stop(clean):
         raise RuntimeError("stopped")
 
     layers = ingest.BarLayers(spark, tempfile.mkdtemp(prefix="layers-"))
     layers.apply(bars("AAA1", 1))
+    newer = bars("AAA1", 2).unionByName(bars("BBB2", 2))
     with monkeypatch.context() as m, pytest.raises(RuntimeError, match="stopped"):
         m.setattr(ingest, "indicator_layer", stop)
-        layers.apply(bars("BBB2", 2))
-    assert tickers() == {"AAA1"}
-    layers.apply(bars("BBB2", 2))
-    assert tickers() == {"AAA1", "BBB2"}
+        layers.apply(newer)
+    assert volumes() == [("AAA1", 100)] * 3
+    layers.apply(newer)
+    assert volumes() == [("AAA1", 200)] * 3 + [("BBB2", 200)] * 3
+    # A later run for one ticker keeps the other's version.
+    layers.apply(bars("BBB2", 3))
+    assert volumes() == [("AAA1", 200)] * 3 + [("BBB2", 300)] * 3

@@ -10,6 +10,7 @@ Recursive averages go through :mod:`tickwise.operators.recurrence`.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame, Window
@@ -83,12 +84,23 @@ class Part:
     temp: list[str] = field(default_factory=list)
 
 
-def run_parts(df: DataFrame, parts: list[Part], key: str = KEY, order: Order = ORDER, block: int | None = None) -> DataFrame:
-    """Prepare every part, smooth all their recurrences in one pass, then finish them."""
+def run_parts(
+    df: DataFrame,
+    parts: list[Part],
+    key: str = KEY,
+    order: Order = ORDER,
+    block: int | None = None,
+    smoother: Callable[[DataFrame, list[Smooth]], DataFrame] | None = None,
+) -> DataFrame:
+    """Prepare every part, smooth all their recurrences in one pass, then finish them.
+
+    ``smoother`` takes the place of the usual pass, for series held in segments.
+    """
     for p in parts:
         for step in p.prepare:
             df = df.withColumns(step)
-    df = _smooth(df, [s for p in parts for s in p.specs], key, order, block)
+    specs = [s for p in parts for s in p.specs]
+    df = smoother(df, specs) if smoother else _smooth(df, specs, key, order, block)
     for p in parts:
         for step in p.finish:
             df = df.withColumns(step)
@@ -118,16 +130,19 @@ def recursive_ema_spec(name: str, x: Column, span: float, rn: str = RN) -> Smoot
     return Smooth(name, F.when(F.col(rn) == 1, x).otherwise(x * F.lit(a)), 1.0 - a)
 
 
-def ema_recursive(df, spans=(12, 26), prefix="ema_", col="close", mask=True, key=KEY, order=ORDER, block=None):
-    """Recursive EMA; with ``mask`` shown only from row ``span`` on."""
-    df = ensure_rn(df, key, order)
+def ema_recursive_part(spans=(12, 26), prefix="ema_", col="close", mask=True) -> Part:
     specs = [recursive_ema_spec(f"_r{prefix}{s}", F.col(col), s) for s in spans]
-    df = _smooth(df, specs, key, order, block)
     out = {}
     for s in spans:
         y = F.col(f"_r{prefix}{s}")
         out[f"{prefix}{s}"] = F.when(F.col(RN) >= s, y) if mask else y
-    return df.withColumns(out).drop(*[f"_r{prefix}{s}" for s in spans])
+    return Part(specs, finish=[out], temp=[f"_r{prefix}{s}" for s in spans])
+
+
+def ema_recursive(df, spans=(12, 26), prefix="ema_", col="close", mask=True, key=KEY, order=ORDER, block=None):
+    """Recursive EMA; with ``mask`` shown only from row ``span`` on."""
+    df = ensure_rn(df, key, order)
+    return run_parts(df, [ema_recursive_part(spans, prefix, col, mask)], key, order, block)
 
 
 def ema_adjusted_part(spans=(12, 26), prefix="ema_", col="close") -> Part:

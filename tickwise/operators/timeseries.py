@@ -2,8 +2,8 @@
 
 Lagged products are built with ``lag`` over the symbol window, so one pass
 over the partitioned panel yields every lag's sum; the group-by then reduces
-each symbol to one row of sums.  Only the per-symbol Yule-Walker solve (a few
-dozen numbers per symbol) runs in Python, as a vectorised pandas UDF.
+each symbol to one row of sums.  Only the Levinson-Durbin recursion on these
+few dozen numbers runs in Python, as a pandas UDF over many symbols at once.
 """
 
 from __future__ import annotations
@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
 from pyspark.sql.types import ArrayType, DoubleType
 
-from tickwise.functions.columns import safe_corr, safe_div
+from tickwise.functions.columns import nan_to_null, safe_corr, safe_div
 from tickwise.session import send_by_value
 
 send_by_value(__name__)
@@ -61,36 +61,38 @@ def acf(df: DataFrame, series: dict[str, str], key="symbol", order="date", max_l
 
 
 @pandas_udf(ArrayType(DoubleType()))
-def _yule_walker_pacf(sums: pd.Series, n: pd.Series, nlags: pd.Series) -> pd.Series:
-    """PACF lags 0..nlags from lag-adjusted autocovariances, one symbol per row."""
-    out = []
-    for s, cnt, nl in zip(sums, n, nlags):
-        s = np.asarray(s, dtype=float)
-        nl = int(nl)
-        gam = np.array([s[j] / (cnt - j) for j in range(nl + 1)])
-        if nl < 0 or gam[0] == 0:
-            out.append([None] * (nl + 1) if nl >= 0 else [])
-            continue
-        rho = gam / gam[0]
-        vals: list[float | None] = [1.0]
-        for k in range(1, nl + 1):
-            idx = np.abs(np.subtract.outer(np.arange(k), np.arange(k)))
-            try:
-                phi = np.linalg.solve(rho[idx], rho[1 : k + 1])
-                vals.append(float(phi[-1]))
-            except np.linalg.LinAlgError:
-                vals.append(None)
-        out.append(vals)
-    return pd.Series(out)
+def _partial(sums: pd.Series, n: pd.Series) -> pd.Series:
+    """PACF by the Levinson-Durbin recursion, for all symbols of a batch at once.
+
+    Lags that a symbol lacks count as uncorrelated.  NaN where the recursion has
+    no solution.
+    """
+    size = sums.str.len().to_numpy()
+    lags = np.arange(size.max(initial=1))
+    rho = np.zeros((len(size), len(lags)))
+    rho[lags < size[:, None]] = np.concatenate(sums.to_list() or [[]])
+    with np.errstate(divide="ignore", invalid="ignore", over="ignore"):
+        rho /= np.maximum(n.to_numpy()[:, None] - lags, 1)
+        rho /= rho[:, :1].copy()
+        out, phi, left = np.ones_like(rho), np.zeros_like(rho), np.ones(len(rho))
+        out[np.isnan(rho[:, 0]), 0] = np.nan
+        for k in lags[1:]:
+            earlier = phi[:, 1:k]
+            last = (rho[:, k] - (earlier * rho[:, k - 1 : 0 : -1]).sum(axis=1)) / left
+            phi[:, 1:k] = earlier - last[:, None] * earlier[:, ::-1]
+            phi[:, k] = out[:, k] = last
+            left = left * (1 - last**2)
+    out[~np.isfinite(out)] = np.nan
+    return pd.Series(list(out))
 
 
 def pacf(df: DataFrame, value: str, key="symbol", order="date", max_lags=MAX_LAGS) -> DataFrame:
     """Partial autocorrelation by Yule-Walker with autocovariances over n - k."""
     body = _drop_first(df, key, order)
     sums = _lag_sums(body, value, [key], order, max_lags)
-    nl = F.least(F.lit(max_lags), F.floor(F.col("n") / 4)).cast("int")
-    solved = sums.select(key, _yule_walker_pacf(F.col("sums"), F.col("n"), nl).alias("p"))
-    return solved.select(key, F.posexplode("p").alias("lag", "pacf")).select(key, F.col("lag").cast("int").alias("lag"), "pacf")
+    most = F.least(F.lit(max_lags), F.floor(F.col("n") / 4))
+    solved = sums.select(key, most.alias("most"), F.posexplode(_partial("sums", "n")).alias("lag", "pacf"))
+    return solved.where(F.col("lag") <= F.col("most")).select(key, F.col("lag").cast("int").alias("lag"), nan_to_null("pacf").alias("pacf"))
 
 
 def lag_regression(df: DataFrame, value: str, key="symbol", order="date") -> DataFrame:
