@@ -284,6 +284,22 @@ def test_language_model_tells_words_with_one_ending_apart(spark, monkeypatch, pa
     assert got[100].score > got[101].score + 1 and got[102].score > got[103].score + 1
 
 
+def test_language_model_probabilities_sum_to_one(spark, monkeypatch):
+    # One word is known, so three things can follow: it, an unknown word and the end (e).
+    monkeypatch.setattr(pitman_yor, "PART_BYTES", 300)
+    monkeypatch.setattr(pitman_yor, "PIECE_TEXTS", 7)
+    train = ["a " * (i % 5) for i in range(40)]
+    asked = ["", "a", "u", "a a", "u u", "a u", "u a"]
+    got = rows(pitman_yor.score_texts(table(spark, train + asked), F.col("doc_id") < 40))
+    e, a, u, aa, uu, au, ua = (10 ** got[40 + i].score for i in range(7))
+    # That the chances after "a" sum to one gives the chance of "a" at the start of a text.
+    a_first = (a + au / u * (1 - e)) / (1 - aa / a + au / u)
+    u_first = 1 - e - a_first
+    assert 0 < u_first < a_first < 1
+    # Then those after "u" must sum to one as well.
+    assert uu / u + u / u_first + ua * a_first / (u_first * a) == pytest.approx(1, abs=1e-5)
+
+
 def test_pipeline_keeps_columns_and_takes_empty_tables(spark, docs, tmp_path):
     spark.createDataFrame([(1, "a b c")], "item_id long, text string").write.parquet(str(tmp_path / "benchmark.parquet"))
     for rows_in in (docs, docs.limit(0)):

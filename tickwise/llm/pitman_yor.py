@@ -4,9 +4,9 @@ A word is drawn in the restaurant of its context, the whole word before it; the
 first word of a text follows the end of another.  All context restaurants share
 one parent, the restaurant of single words, whose own base is uniform over the
 vocabulary and one unknown word.  Table counts are sampled by reseating the
-customers of every dish given all others (a Gibbs sweep by dish) and averaged
-over the sweeps after the first ones, so the probabilities after each context
-sum to one.
+customers of every dish given all others (a Gibbs sweep by dish).  Every sweep
+after the first ones gives a probability of each word, which sum to one after
+each context; the score uses their mean.
 
 A dish is one word in all its contexts, so words are dealt by hash and sampled
 side by side.  The totals of the restaurants grow with the vocabulary: each part
@@ -16,12 +16,15 @@ the other parts count as one for each pair of words.  Customers of frequent
 dishes are reseated in blocks that grow with the dish.
 
 Tokens are words split at ASCII white space, A-Z in lower case, and one end per
-text.  A missing or empty text is its end alone.
+text.  A missing or empty text is its end alone.  Repeated rows are texts of
+their own, a very long text is a piece of its own, rows without a key are left
+out and an empty table gives no rows.
 """
 
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
@@ -37,7 +40,9 @@ DISCOUNT, STRENGTH = 0.8, 1.0
 SWEEPS, BURN_IN = 6, 2
 HELD_OUT = 10
 SLICE_BYTES = 12_000_000
-PART_BYTES = 36_000_000
+PART_BYTES = 18_000_000
+# Text numbers within a piece take two bytes.
+PIECE_TEXTS = 1 << 16
 END = np.uint64(0x5851F42D4C957F2D)
 
 # Of one piece of the texts, the pairs whose second word falls to a part: ``words`` and the number of pairs of
@@ -64,6 +69,22 @@ def tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return text[real], word, np.append(END, word[:-1])
 
 
+def _packed(hashes: np.ndarray) -> bytes:
+    """The upper six bytes of each hash, enough to tell contexts apart."""
+    return np.ascontiguousarray(hashes.astype("<u8").view(np.uint8).reshape(-1, 8)[:, 2:]).tobytes()
+
+
+def _unpacked(column: pa.ChunkedArray) -> list[np.ndarray]:
+    """Hashes from their upper six bytes, the lower two as zeros."""
+    out = []
+    for x in column:
+        upper = np.frombuffer(x.as_buffer(), np.uint8).reshape(-1, 6)
+        whole = np.zeros((len(upper), 8), np.uint8)
+        whole[:, 2:] = upper
+        out.append(whole.view("<u8").ravel())
+    return out
+
+
 def _edges(hashes: np.ndarray, bits: int) -> list[tuple[int, int]]:
     """Where each of 2^bits equal ranges of hashes begins and ends in sorted ones."""
     edges = np.searchsorted((hashes >> np.uint64(63 - bits)).astype(np.int64) >> 1, np.arange((1 << bits) + 1)).tolist()
@@ -72,7 +93,7 @@ def _edges(hashes: np.ndarray, bits: int) -> list[tuple[int, int]]:
 
 def _send(bits: int):
     def run(batches):
-        for n, batch in enumerate(slices(batches, "text", SLICE_BYTES)):
+        for n, batch in enumerate(slices(batches, "text", SLICE_BYTES, PIECE_TEXTS)):
             text, word, context = tokens(batch.column("text"))
             order = np.lexsort((context, word))
             text, word, context = text[order], word[order], context[order]
@@ -85,10 +106,10 @@ def _send(bits: int):
             for part, (a, b) in enumerate(_edges(word, bits)):
                 if a < b:
                     words, runs = np.unique(word[a:b], return_counts=True)
-                    columns = (words, runs.astype("<i4"), context[a:b], np.diff(at[a : b + 1]).astype("<i4"),
-                               trained[a:b].astype("<i4"), text[at[a] : at[b]].astype("<u2"))
+                    columns = (np.diff(at[a : b + 1]).astype("<i4"), trained[a:b].astype("<i4"), text[at[a] : at[b]].astype("<u2"))
                     # Every text has an end, so the keys go where the ends go.
-                    blobs = (ids if END in words else None, *(c.tobytes() for c in columns))
+                    blobs = (ids if END in words else None, words.tobytes(), runs.astype("<i4").tobytes(), _packed(context[a:b]),
+                             *(c.tobytes() for c in columns))
                     yield pa.RecordBatch.from_arrays(
                         [pa.array([part], pa.int32()), pa.array([piece]), pa.array([batch.num_rows], pa.int32()), *(pa.array([x], pa.binary()) for x in blobs)],
                         [c.split()[0] for c in SENT.split(", ")],
@@ -120,7 +141,7 @@ class Dishes:
     def __init__(self, rows: pa.Table):
         word = np.concatenate([np.repeat(w, n) for w, n in zip(_read(rows["words"], "<u8"), _read(rows["runs"], "<i4"))])
         self.words, word = np.unique(word, return_inverse=True)
-        self.contexts, context = np.unique(np.concatenate(_read(rows["contexts"], "<u8")), return_inverse=True)
+        self.contexts, context = np.unique(np.concatenate(_unpacked(rows["contexts"])), return_inverse=True)
         # A part has millions of pairs, so arrays are reused and kept narrow.
         word *= len(self.contexts)
         word += context
@@ -136,8 +157,8 @@ class Dishes:
     def by_context(self, values: np.ndarray) -> np.ndarray:
         return np.bincount(self.context, values, len(self.contexts))
 
-    def sample(self, whole: np.ndarray, pairs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Mean tables of every pair and, in the parent, of every word.
+    def samples(self, whole: np.ndarray, pairs: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """For every sweep that counts, the tables of each pair beyond its first and, in the parent, those of each word.
 
         ``whole`` and ``pairs`` are totals of all parts: see ``_ask``.
         """
@@ -150,7 +171,6 @@ class Dishes:
         customers, word, context = self.customers[busy], self.word[busy], self.context[busy]
         once = np.bincount(self.word, np.minimum(self.customers, 1), len(self.words))
         tables, parent_tables, parent = pairs, vocabulary, np.full(len(self.words), base)
-        mean, mean_above = np.zeros(len(busy)), np.zeros(len(known))
         for sweep in range(SWEEPS):
             more = seat(customers, (STRENGTH + DISCOUNT * tables[context]) * parent[word], rng) - 1
             sent_up = once + np.bincount(word, more, len(self.words))
@@ -160,43 +180,50 @@ class Dishes:
             parent = sent_up - DISCOUNT * above + (STRENGTH + DISCOUNT * parent_tables) * base
             parent /= STRENGTH + all_pairs + more.sum()
             if sweep >= BURN_IN:
-                mean += more / (SWEEPS - BURN_IN)
-                mean_above += above / (SWEEPS - BURN_IN)
-        own = np.minimum(self.customers, 1).astype(float)
-        own[busy] += mean
-        return own, mean_above
+                extra = np.zeros(len(self.customers))
+                extra[busy] = more
+                yield extra, above
 
 
 def _ask(bits: int, rows: pa.Table, answers: pa.Table | None = None) -> pa.Table:
     """What a part adds to the totals, in one row for each section of the contexts.
 
-    ``whole`` holds the training tokens, pairs, vocabulary, tables and tables of
-    the parent; ``counts`` the customers, pairs and tables of each context.
-    Tables are sampled once the other totals are known.
+    ``whole`` holds the training tokens, pairs and vocabulary, ``counts`` the
+    customers and pairs of each context.  Once the other totals are known tables
+    are sampled, and for each sweep ``whole`` has the tables beyond the first of
+    each pair and the tables of the parent, ``counts`` the former by context.
     """
     dishes = Dishes(rows)
-    tables, above = np.zeros(len(dishes.customers)), np.zeros(1)
-    if answers is not None:
-        whole, (_, pairs, _) = _totals(answers)
-        tables, above = dishes.sample(whole, pairs)
     once = np.minimum(dishes.customers, 1)
-    whole = np.array([dishes.customers.sum(), once.sum(), (dishes.count > 0).sum(), tables.sum(), above.sum()], "<f8").tobytes()
-    counts = np.stack([dishes.by_context(x) for x in (dishes.customers, once, tables)]).astype("<f4")
+    whole = [dishes.customers.sum(), once.sum(), (dishes.count > 0).sum()]
+    counts = [dishes.by_context(x).astype("<f4") for x in (dishes.customers, once)]
+    if answers is not None:
+        known, found = _totals(answers)
+        for extra, above in dishes.samples(known, found[1]):
+            whole += [extra.sum(), above.sum()]
+            counts.append(dishes.by_context(extra).astype("<f4"))
+    whole, counts = np.array(whole, "<f8").tobytes(), np.stack(counts)
     edges = _edges(dishes.contexts, bits)
     return pa.table({
         "section": pa.array(range(len(edges)), pa.int32()),
         "part": pa.array([rows["part"][0].as_py()] * len(edges), pa.int32()),
         "whole": pa.array([whole] * len(edges), pa.binary()),
-        "contexts": pa.array([dishes.contexts[a:b].tobytes() for a, b in edges], pa.binary()),
+        "contexts": pa.array([_packed(dishes.contexts[a:b]) for a, b in edges], pa.binary()),
         "counts": pa.array([counts[:, a:b].tobytes() for a, b in edges], pa.binary()),
     })
 
 
+def _counts(rows: pa.Table) -> np.ndarray:
+    """The ``counts`` of all rows side by side: two lines, and one for each sweep in ``whole``."""
+    lines = 2 + (len(rows["whole"][0].as_buffer()) // 8 - 3) // 2
+    return np.concatenate([c.reshape(lines, -1) for c in _read(rows["counts"], "<f4")], axis=1)
+
+
 def _answer(rows: pa.Table) -> pa.Table:
     """Add up the counts of each context in a section and give every part the totals of its own contexts."""
-    contexts = _read(rows["contexts"], "<u8")
+    contexts = _unpacked(rows["contexts"])
     at = np.unique(np.concatenate(contexts), return_inverse=True)[1]
-    counts = np.concatenate([c.reshape(3, -1) for c in _read(rows["counts"], "<f4")], axis=1)
+    counts = _counts(rows)
     totals = np.stack([np.bincount(at, c)[at] for c in counts])
     ends = np.cumsum([len(c) for c in contexts])[:-1]
     # In one order, so that the same sums come out when a task runs again.
@@ -209,19 +236,22 @@ def _answer(rows: pa.Table) -> pa.Table:
 
 def _totals(answers: pa.Table) -> tuple[np.ndarray, np.ndarray]:
     answers = answers.sort_by("section")
-    counts = np.concatenate([c.reshape(3, -1) for c in _read(answers["counts"], "<f4")], axis=1)
-    return _read(answers["whole"][:1], "<f8")[0], counts.astype(float)
+    return _read(answers["whole"][:1], "<f8")[0], _counts(answers)
 
 
 def _score(rows: pa.Table, answers: pa.Table) -> pa.Table:
     dishes = Dishes(rows)
-    whole, (customers, pairs, tables) = _totals(answers)
-    n, _, vocabulary, all_tables, parent_tables = whole
-    own, above = dishes.sample(whole, pairs)  # the same tables as those in the totals
-    parent = np.bincount(dishes.word, own, len(dishes.words)) - DISCOUNT * above
-    parent = (parent + (STRENGTH + DISCOUNT * parent_tables) / (vocabulary + 1)) / (STRENGTH + all_tables)
-    p = dishes.customers - DISCOUNT * own + (STRENGTH + DISCOUNT * tables[dishes.context]) * parent[dishes.word]
-    p = np.log10(p / (STRENGTH + customers[dishes.context]))
+    whole, (customers, pairs, *extras) = _totals(answers)
+    n, all_pairs, vocabulary, *sampled = whole
+    once, p = np.minimum(dishes.customers, 1), np.zeros(len(dishes.customers))
+    # The same tables come out as those in the totals.
+    sweeps = zip(dishes.samples(whole, pairs), extras, sampled[::2], sampled[1::2])
+    for (own, above), extra, all_extra, parent_tables in sweeps:
+        own += once
+        parent = np.bincount(dishes.word, own, len(dishes.words)) - DISCOUNT * above
+        parent = (parent + (STRENGTH + DISCOUNT * parent_tables) / (vocabulary + 1)) / (STRENGTH + all_pairs + all_extra)
+        p += dishes.customers - DISCOUNT * own + (STRENGTH + DISCOUNT * (pairs + extra)[dishes.context]) * parent[dishes.word]
+    p = np.log10(p / (SWEEPS - BURN_IN) / (STRENGTH + customers[dishes.context]))
     known = (dishes.count > 0)[dishes.word]
     base = np.log10((dishes.count + 0.1) / (n + 0.1 * (vocabulary + 1)))[dishes.word]
     out, start = [], 0
@@ -253,11 +283,12 @@ def score_texts(docs: DataFrame, train, key: str = "doc_id", text: str = "text")
     rows = docs.select(F.col(key).cast("long").alias("key"), F.col(text).alias("text"), train.alias("train")).where("key is not null")
     size = rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     bits = max(0, math.ceil(math.log2(max(1, size / PART_BYTES))))
-    # All three passes over the parts read the files of this one exchange.
+    # All three passes over the parts read the files of this one exchange; only the last needs to know the texts.
     sent = rows.mapInArrow(_send(bits), SENT).repartition("part")
+    pairs = sent.select("part", "words", "runs", "contexts", "trained")
     answers = lambda asked: asked.groupBy("section").applyInArrow(_answer, ANSWERED).groupBy("part")
-    counted = answers(sent.groupBy("part").applyInArrow(lambda rows: _ask(bits, rows), ASKED))
-    seated = answers(sent.groupBy("part").cogroup(counted).applyInArrow(lambda rows, found: _ask(bits, rows, found), ASKED))
+    counted = answers(pairs.groupBy("part").applyInArrow(lambda rows: _ask(bits, rows), ASKED))
+    seated = answers(pairs.groupBy("part").cogroup(counted).applyInArrow(lambda rows, found: _ask(bits, rows, found), ASKED))
     found = sent.groupBy("part").cogroup(seated).applyInArrow(_score, SUMS).groupBy("piece").applyInArrow(_add, SCORES)
     return found.withColumnRenamed("key", key)
 

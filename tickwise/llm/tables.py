@@ -30,15 +30,16 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def slices(batches: Iterator[pa.RecordBatch], column: str, most: int) -> Iterator[pa.RecordBatch]:
-    """Cut batches so that ``column`` holds about ``most`` bytes in each piece.
+def slices(batches: Iterator[pa.RecordBatch], column: str, most: int, rows: int = 1 << 31) -> Iterator[pa.RecordBatch]:
+    """Cut batches so that ``column`` holds about ``most`` bytes in each piece of at most ``rows`` rows.
 
     A row is never cut, so one very long text makes a piece of its own.
     """
     for batch in batches:
         sizes = pc.fill_null(pc.binary_length(batch.column(column)), 0)
         piece = np.cumsum(sizes.to_numpy(zero_copy_only=False).astype(np.int64)) // most
-        edges = [0, *(np.flatnonzero(np.diff(piece)) + 1).tolist(), batch.num_rows]
+        full = np.diff(np.arange(batch.num_rows) // rows)
+        edges = [0, *(np.flatnonzero(np.diff(piece) | full) + 1).tolist(), batch.num_rows]
         for start, end in zip(edges, edges[1:]):
             if end > start:
                 yield batch.slice(start, end - start)
