@@ -283,12 +283,11 @@ def score_texts(docs: DataFrame, train, key: str = "doc_id", text: str = "text")
     rows = docs.select(F.col(key).cast("long").alias("key"), F.col(text).alias("text"), train.alias("train")).where("key is not null")
     size = rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     bits = max(0, math.ceil(math.log2(max(1, size / PART_BYTES))))
-    # All three passes over the parts read the files of this one exchange; only the last needs to know the texts.
+    # All three passes over the parts read the files of this one exchange, so all take the same columns.
     sent = rows.mapInArrow(_send(bits), SENT).repartition("part")
-    pairs = sent.select("part", "words", "runs", "contexts", "trained")
     answers = lambda asked: asked.groupBy("section").applyInArrow(_answer, ANSWERED).groupBy("part")
-    counted = answers(pairs.groupBy("part").applyInArrow(lambda rows: _ask(bits, rows), ASKED))
-    seated = answers(pairs.groupBy("part").cogroup(counted).applyInArrow(lambda rows, found: _ask(bits, rows, found), ASKED))
+    counted = answers(sent.groupBy("part").applyInArrow(lambda rows: _ask(bits, rows), ASKED))
+    seated = answers(sent.groupBy("part").cogroup(counted).applyInArrow(lambda rows, found: _ask(bits, rows, found), ASKED))
     found = sent.groupBy("part").cogroup(seated).applyInArrow(_score, SUMS).groupBy("piece").applyInArrow(_add, SCORES)
     return found.withColumnRenamed("key", key)
 
