@@ -70,17 +70,17 @@ def tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 
 
 def _packed(hashes: np.ndarray) -> bytes:
-    """The upper six bytes of each hash, enough to tell contexts apart."""
-    return np.ascontiguousarray(hashes.astype("<u8").view(np.uint8).reshape(-1, 8)[:, 2:]).tobytes()
+    """The upper five bytes of each hash; among a million contexts hardly two share them."""
+    return np.ascontiguousarray(hashes.astype("<u8").view(np.uint8).reshape(-1, 8)[:, 3:]).tobytes()
 
 
 def _unpacked(column: pa.ChunkedArray) -> list[np.ndarray]:
-    """Hashes from their upper six bytes, the lower two as zeros."""
+    """Hashes from their upper five bytes, the lower three as zeros."""
     out = []
     for x in column:
-        upper = np.frombuffer(x.as_buffer(), np.uint8).reshape(-1, 6)
+        upper = np.frombuffer(x.as_buffer(), np.uint8).reshape(-1, 5)
         whole = np.zeros((len(upper), 8), np.uint8)
-        whole[:, 2:] = upper
+        whole[:, 3:] = upper
         out.append(whole.view("<u8").ravel())
     return out
 
