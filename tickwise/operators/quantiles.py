@@ -31,7 +31,8 @@ from tickwise.session import checkpointed
 
 BUCKETS = 1024
 SMALL = 1_000_000
-MAX_PASSES = 64
+# Enough for any range of doubles, as each pass divides it by the buckets.
+MAX_PASSES = 1024
 
 
 def _bucket(x, lo, hi, buckets):
@@ -117,6 +118,8 @@ def exact_quantiles(df: DataFrame, value: str, qs: list[float], by: list[str] |
             F.count(F.lit(1)).alias("_c"), F.min("_x").alias("_mn"), F.max("_x").alias("_mx")
         )
         brackets = checkpointed(done.unionByName(_narrow(hist, keys).select(*done.columns)))
+    else:
+        raise RuntimeError(f"brackets of over {small} values are left after {MAX_PASSES} passes")
     closed = brackets.where(F.col("done") | (F.col("lo") == F.col("hi")))
     known = closed.select(*keys, (F.col("lo") + F.col("frac") * (F.col("hi") - F.col("lo"))).alias("value"))
     rest = brackets.where(~F.col("done") & (F.col("lo") < F.col("hi")))
