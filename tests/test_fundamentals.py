@@ -8,6 +8,7 @@ KEYED = {
     "quarterly_prices": ["symbol", "quarter"],
     "quarter_close_trend": ["quarter"],
     "fundamental_correlations": ["rank"],
+    "financial_ratios": ["symbol", "quarter"],
     "common_symbols": ["symbol"],
 }
 

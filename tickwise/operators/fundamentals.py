@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tickwise.functions.columns import safe_corr, statement_quarter, to_number
+from tickwise.functions.columns import safe_corr, safe_div, statement_quarter, to_number
 
 # Income-statement metrics kept for the analysis, exactly as written.
 BUSINESS_METRICS = [
@@ -76,6 +76,24 @@ def metric_values(long: DataFrame) -> DataFrame:
     return long.where(F.col("value").isNotNull()).groupBy("symbol", "quarter", "index").agg(F.first("value").alias("value"))
 
 
+# Each ratio as the metrics above and below the line.
+RATIOS = {
+    "return_on_assets": ("Net profit", "Total assets"),
+    "return_on_equity": ("Net profit", "Owners’ equity"),
+    "debt_to_assets": ("Liabilities", "Total assets"),
+    "cash_to_assets": ("Cash, gold, silver and gemstones", "Total assets"),
+}
+
+
+def financial_ratios(long: DataFrame) -> DataFrame:
+    """Ratios of each company and quarter with at least one of them; NULL without both values or over zero."""
+    metrics = sorted({m for pair in RATIOS.values() for m in pair})
+    value = lambda m: F.max(F.when(F.col("index") == m, F.col("value")))
+    wide = long.where(F.col("index").isin(metrics)).groupBy("symbol", "quarter").agg(*[value(m).alias(m) for m in metrics])
+    ratios = [safe_div(F.col(f"`{a}`"), F.col(f"`{b}`")).alias(name) for name, (a, b) in RATIOS.items()]
+    return wide.select("symbol", "quarter", *ratios).dropna("all", subset=list(RATIOS))
+
+
 def fundamental_price_analysis(prices_q: DataFrame, long: DataFrame, metrics: list[str] | None = None) -> DataFrame:
     """Inner join of quarterly price means with one column per metric.
 

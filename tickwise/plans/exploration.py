@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickwise.operators import indicators as ind
-from tickwise.operators import profile, stats, timeseries
+from tickwise.operators import profile, similarity, stats, timeseries
 from tickwise.plans.technical import BASE_PANEL_SQL
 from tickwise.sources.panel import PANEL_COLUMNS, list_symbols as _list_symbols, load_base_panel, read_prices
 from tickwise.sources.panel import symbol_history as _symbol_history
@@ -126,6 +126,11 @@ def top_correlations(spark, folder, k: int = 10):
     return stats.top_pairs(pairs, k).withColumn("rank", F.col("rank").cast("int"))
 
 
+def similar_symbols(spark, folder, top: int = 10, least: int = 252):
+    """Each symbol's closest peers by daily return, from a trading year of common days on."""
+    return similarity.similar_series(with_returns(spark, folder), "daily_return", top, least)
+
+
 def extreme_returns(spark, folder):
     out = stats.quantile_cut(with_returns(spark, folder), "daily_return", 0.05, 0.95)
     return out.select("symbol", "date", "daily_return", "tail")

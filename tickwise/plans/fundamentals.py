@@ -33,6 +33,10 @@ def fundamental_correlations(spark, folder, k: int = 8):
     return fu.correlations_with_close(quarterly_prices(spark, folder), long_statements(spark, folder), k)
 
 
+def financial_ratios(spark, folder):
+    return fu.financial_ratios(long_statements(spark, folder))
+
+
 def common_symbols(spark, folder):
     return fu.common_symbols(read_table(spark, folder, "daily_prices"), long_statements(spark, folder))
 
@@ -95,6 +99,23 @@ SELECT (row_number() OVER (ORDER BY corr DESC NULLS LAST, column_name))::INTEGER
 FROM c ORDER BY rank LIMIT 8
 """
 
+FINANCIAL_RATIOS_SQL = f"""
+WITH m AS (SELECT DISTINCT index, symbol, quarter, value FROM ({MELT_FUNDAMENTALS_SQL}) WHERE value IS NOT NULL),
+top AS (SELECT * FROM m WHERE index IN ('Net profit', 'Liabilities', 'Cash, gold, silver and gemstones')),
+base AS (SELECT * FROM m WHERE index IN ('Total assets', 'Owners’ equity') AND value <> 0),
+r AS (
+  SELECT symbol, quarter, top.index || ' / ' || base.index AS ratio, top.value / base.value AS x
+  FROM top JOIN base USING (symbol, quarter)
+)
+SELECT symbol, quarter,
+  max(x) FILTER (ratio = 'Net profit / Total assets') AS return_on_assets,
+  max(x) FILTER (ratio = 'Net profit / Owners’ equity') AS return_on_equity,
+  max(x) FILTER (ratio = 'Liabilities / Total assets') AS debt_to_assets,
+  max(x) FILTER (ratio = 'Cash, gold, silver and gemstones / Total assets') AS cash_to_assets
+FROM r GROUP BY symbol, quarter
+HAVING count(*) FILTER (ratio NOT IN ('Liabilities / Owners’ equity', 'Cash, gold, silver and gemstones / Owners’ equity')) > 0
+"""
+
 COMMON_SYMBOLS_SQL = f"""
 WITH m AS ({MELT_FUNDAMENTALS_SQL})
 SELECT DISTINCT symbol FROM daily_prices WHERE symbol IN (SELECT symbol FROM m)
@@ -105,5 +126,6 @@ ORACLES = {
     "quarterly_prices": QUARTERLY_PRICES_SQL,
     "quarter_close_trend": QUARTER_CLOSE_TREND_SQL,
     "fundamental_correlations": FUNDAMENTAL_CORRELATIONS_SQL,
+    "financial_ratios": FINANCIAL_RATIOS_SQL,
     "common_symbols": COMMON_SYMBOLS_SQL,
 }

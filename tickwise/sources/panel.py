@@ -74,6 +74,27 @@ def load_base_panel(spark: SparkSession, folder: str, cluster: bool = True) -> D
     return base_panel(read_prices(spark, folder), cluster=cluster)
 
 
+def refreshed_panel(prices: DataFrame, bars: DataFrame) -> DataFrame:
+    """The stored panel with newer ``bars`` (same columns, one per symbol and date) put in place.
+
+    A bar replaces all five values of the panel's row together, unless one of its
+    prices is missing.  Rows without such a bar stay as they are.  ``change`` says
+    what happened: ``new``, ``revised``, ``same`` or ``kept``.
+    """
+    values = [*PRICE_COLUMNS, "volume"]
+    old = prices.dropDuplicates(["symbol", "date"]).select("symbol", "date", F.struct(*values).alias("old"))
+    new = bars.dropna(subset=PRICE_COLUMNS).select("symbol", "date", F.struct(*values).alias("new"))
+    both = old.join(new, ["symbol", "date"], "full")
+    change = (
+        F.when(F.col("new").isNull(), "kept")
+        .when(F.col("old").isNull(), "new")
+        .when(F.col("old") == F.col("new"), "same")
+        .otherwise("revised")
+    )
+    row = both.select("symbol", "date", F.coalesce("new", "old").alias("row"), change.alias("change"))
+    return row.select("symbol", "date", "row.*", "change")
+
+
 def symbol_history(prices: DataFrame, symbol: str) -> DataFrame:
     """Every stored row of one symbol in date order; empty when absent.
 

@@ -7,7 +7,7 @@ tickers live in one table, so every step is one Spark plan over all of them.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, LongType, StringType, StructField, StructType, TimestampNTZType
 
@@ -93,6 +93,37 @@ def latest_bars(candidates: DataFrame) -> DataFrame:
     return best.select("ticker", "date", *[F.col(f"_w.{c}").alias(c) for c in cols])
 
 
+REVISED = ["open", "high", "low", "close", "volume"]
+
+
+def bar_revisions(candidates: DataFrame) -> DataFrame:
+    """Every version of each (ticker, date) bar, with the time from which and until which it was the newest.
+
+    A download starts a new version when it changes a price or the volume; the
+    adjusted close is rewritten by every dividend and doesn't count.  Rows of one
+    download that disagree on a bar are settled as in ``latest_bars``.  The
+    windows run over the downloads of a single bar.
+    """
+    bar, download = ["ticker", "date"], ["fetched_at", "batch_id"]
+    ranked = F.struct(*[c for c in TIE_BREAK if c in REVISED])
+    told = candidates.groupBy(*bar, *download).agg(F.max(ranked).alias("told"))
+    downloads = Window.partitionBy(*bar).orderBy(*download)
+    before = told.withColumn("before", F.lag("told").over(downloads))
+    versions = before.where(~F.col("told").eqNullSafe(F.col("before")))
+    return versions.select(
+        *bar,
+        F.row_number().over(downloads).alias("version"),
+        *[F.col(f"told.{c}").alias(c) for c in REVISED],
+        F.col("fetched_at").alias("known_from"),
+        F.lead("fetched_at").over(downloads).alias("known_to"),
+    )
+
+
+def bars_known_at(revisions: DataFrame, when: Column) -> DataFrame:
+    """The bars as they stood at a moment, one per (ticker, date) already known then."""
+    return revisions.where((F.col("known_from") <= when) & (F.col("known_to").isNull() | (F.col("known_to") > when)))
+
+
 def failed_downloads(requests: DataFrame, raw: DataFrame) -> DataFrame:
     """Requests whose id never appears as a delivered batch."""
     delivered = raw.select(F.col("batch_id").alias("request_id")).distinct()
