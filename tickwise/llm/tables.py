@@ -20,6 +20,17 @@ def new_folder(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_dir(spark).rstrip('/')}/{name}-{uuid.uuid4().hex}"
 
 
+@contextmanager
+def short_lived_folder(spark: SparkSession, name: str):
+    """A new path in the shared folder whose files are deleted at the end."""
+    folder = new_folder(spark, name)
+    try:
+        yield folder
+    finally:
+        path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
+        path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
+
+
 @contextmanager
 def setting(spark: SparkSession, key: str, value: str):
     """Change a setting of the session for a while."""
