@@ -51,3 +51,11 @@ def test_many_blocks_copies_and_constant_series(spark, monkeypatch):
 def test_no_series(spark):
     empty = spark.createDataFrame([], "symbol string, date date, x double")
     assert similarity.similar_series(empty, "x").count() == 0
+
+
+def test_series_are_not_copied_for_each_pair_of_blocks(spark, monkeypatch):
+    monkeypatch.setattr(similarity, "BLOCK", 2)
+    rows = spark.range(60).selectExpr("concat('s', id % 6) name", "date_add(date'2021-01-01', cast(id div 6 as int)) date", "sin(id * id) x")
+    plan = similarity.similar_series(rows, "x", 2, 5, key="name")._jdf.queryExecution().executedPlan().toString()
+    # Only the closest peers are shuffled, to be ranked.
+    assert plan.count("Exchange hashpartitioning") == 1

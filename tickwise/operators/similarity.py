@@ -2,9 +2,10 @@
 
 Every pair of series has its own set of common dates, so their correlation can't
 be taken from columns of one complete matrix.  Series are dealt into blocks of
-about ``BLOCK``, and each pair of blocks is compared in one task with a few
-matrix products over values and their presence.  A task returns only the closest
-peers of each series, so no table of all pairs is ever written.
+about ``BLOCK``, and each pair of blocks is compared with a few matrix products
+over values and their presence.  The blocks are stored once and every task reads
+those that it compares, so series are not copied for each pair.  Only the closest
+peers of each series leave a task, so no table of all pairs is ever written.
 """
 
 from __future__ import annotations
@@ -19,7 +20,9 @@ from tickwise.session import checkpointed, send_by_value
 
 send_by_value(__name__)
 
-BLOCK = 256
+BLOCK = 512
+# The blocks lie in this many parts at most, and each pair of parts is one task.
+PARTS = 32
 # Correlations that differ by less are ties; the order of additions alone changes the last digits.
 DIGITS = 12
 # Below this share of the mean square, a variance is taken anew from centred values.
@@ -72,20 +75,29 @@ def _compare_blocks(least: int, top: int):
         columns = [pa.array(names[row], pa.string()), pa.array(peers[best], pa.string()), pa.array(r[row, best]), pa.array(n[row, best])]
         return pa.Table.from_arrays(columns, ["key", "peer", "corr", "common_days"])
 
-    def run(pair, rows):
-        rows = rows.sort_by("key")
-        days = pa.concat_arrays(rows["days"].chunks)
-        row = np.repeat(np.arange(len(days)), pc.list_value_length(days).to_numpy())
-        day, at = np.unique(days.flatten().to_numpy(), return_inverse=True)
-        values = np.full((len(days), len(day)), np.nan)
-        values[row, at] = pa.concat_arrays(rows["moves"].chunks).flatten().to_numpy()
-        names, block = rows["key"].to_numpy().astype(object), rows["block"].to_numpy()
-        a, b = (np.flatnonzero(block == side.as_py()) for side in pair)
-        r, n = correlations(values[a], values[b], least)
-        if pair[0] == pair[1]:
-            np.fill_diagonal(r, np.nan)
-            return closest(names[a], names[b], r, n)
-        return pa.concat_tables([closest(names[a], names[b], r, n), closest(names[b], names[a], r.T, n.T)])
+    def series(block):
+        """Names, lengths, days and moves of the series of a block, by name."""
+        rows = pa.RecordBatch.from_struct_array(block).sort_by("key")
+        days, moves = rows.column("days"), rows.column("moves")
+        return rows.column("key").to_numpy(zero_copy_only=False), pc.list_value_length(days).to_numpy(), days.flatten().to_numpy(), moves.flatten().to_numpy()
+
+    def matrix(lengths, at, moves, width):
+        values = np.full((len(lengths), width), np.nan)
+        values[np.repeat(np.arange(len(lengths)), lengths), at] = moves
+        return values
+
+    def run(batches):
+        for batch in batches:
+            for same, left, right in zip(batch.column("same").to_pylist(), batch.column("left"), batch.column("right")):
+                (names, sizes, days, moves), (peers, peer_sizes, peer_days, peer_moves) = series(left.values), series(right.values)
+                day, at = np.unique(np.concatenate([days, peer_days]), return_inverse=True)
+                x, y = matrix(sizes, at[: len(days)], moves, len(day)), matrix(peer_sizes, at[len(days) :], peer_moves, len(day))
+                r, n = correlations(x, y, least)
+                if same:
+                    np.fill_diagonal(r, np.nan)
+                else:
+                    yield from closest(peers, names, r.T, n.T).to_batches()
+                yield from closest(names, peers, r, n).to_batches()
 
     return run
 
@@ -100,11 +112,13 @@ def similar_series(df: DataFrame, col: str, top: int = 10, least: int = 252, key
     series = rows.groupBy("key").agg(F.collect_list(F.struct("day", "move")).alias("s")).where(F.size("s") >= least)
     series = checkpointed(series.select("key", F.col("s.day").alias("days"), F.col("s.move").alias("moves")))
     blocks = -(-series.count() // BLOCK) or 1
-    dealt = series.withColumn("block", F.pmod(F.xxhash64("key"), F.lit(blocks)).cast("int"))
-    # Each block meets every block once, itself included.
-    met = dealt.select("*", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))).alias("other"))
-    pairs = met.groupBy(F.least("block", "other").alias("a"), F.greatest("block", "other").alias("b"))
-    near = pairs.applyInArrow(_compare_blocks(least, top), "key string, peer string, corr double, common_days long")
+    dealt = series.withColumn("block", F.pmod(F.xxhash64("key"), F.lit(blocks)).cast("int")).repartition(min(blocks, PARTS), "block")
+    packed = checkpointed(dealt.groupBy("block").agg(F.collect_list(F.struct("key", "days", "moves")).alias("s")))
+    a, b = packed.select(F.col("block").alias("a"), F.col("s").alias("left")), packed.select(F.col("block").alias("b"), F.col("s").alias("right"))
+    # Each block meets every block once, itself included; of (a, b) and (b, a) the parity picks one, so that tasks share the work evenly.
+    once = F.expr("a = b or (a < b) = ((a + b) % 2 = 0)")
+    pairs = a.join(b.hint("shuffle_replicate_nl"), once).select((F.col("a") == F.col("b")).alias("same"), "left", "right")
+    near = pairs.mapInArrow(_compare_blocks(least, top), "key string, peer string, corr double, common_days long")
     rank = F.row_number().over(Window.partitionBy("key").orderBy(F.desc("corr"), "peer"))
     ranked = near.withColumn("rank", rank).where(F.col("rank") <= top)
     return ranked.select(F.col("key").alias(key), "rank", "peer", "corr", "common_days")
