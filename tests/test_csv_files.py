@@ -80,3 +80,17 @@ def test_vendor_files_may_have_tickers_that_read_as_numbers(spark, tmp_path):
         (tmp_path / f"batch_id={batch}" / "bars.csv").write_text(lines)
     got = sorted((r.ticker, r.date or "", r.volume) for r in csv_files.read_vendor_csv(spark, str(tmp_path)).collect())
     assert got == [("600519", "2021-01-04", 10), ("ABC", "", 7), ("ABC", "2021-01-04", 10), ("NAN", "2021-01-04", 10)]
+
+
+def test_many_folders_are_listed_by_few_tasks(spark, tmp_path):
+    files = write(tmp_path, {f"batch_id={i}/a.csv": "Date,Close,Volume\n,X1,X1\n2021-01-04,2,10\n" for i in range(100)})
+    context = spark.sparkContext
+    context.setJobGroup("list-folders", "")
+    try:
+        bars = csv_files.read_vendor_csv(spark, files)
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    status = context.statusTracker()
+    stages = [s for job in status.getJobIdsForGroup("list-folders") for s in status.getJobInfo(job).stageIds]
+    assert stages and max(status.getStageInfo(s).numTasks for s in stages) <= csv_files.LISTING_TASKS
+    assert bars.count() == 100
