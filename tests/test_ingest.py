@@ -172,3 +172,24 @@ def test_stopped_run_leaves_every_ticker_as_it_was(spark, monkeypatch):
     # A later run for one ticker keeps the other's version.
     layers.apply(bars("BBB2", 3))
     assert volumes() == [("AAA1", 200)] * 3 + [("BBB2", 300)] * 3
+
+
+def test_stores_have_few_folders_however_many_tickers(spark):
+    # Made-up bars of 300 tickers; a later download corrects one of them.
+    import datetime as dt
+
+    def bars(tickers, batch):
+        rows = [("2021-03-0%d" % d, 1.0, 2.0, 0.5, 1.5, 1.4, 100 * batch, t, batch, dt.datetime(2021, 3, 10 + batch)) for t in tickers for d in (1, 2)]
+        return spark.createDataFrame(rows, vendor.VENDOR_SCHEMA)
+
+    root = tempfile.mkdtemp(prefix="folders-")
+    tickers = [f"T{i}" for i in range(300)]
+    ingest.BarLayers(spark, f"{root}/layers").apply(bars(tickers, 1))
+    (version,) = os.listdir(f"{root}/layers/clean")
+    ingest.merge_bar_history(spark, f"{root}/bars", bars(tickers, 1))
+    for store in (f"{root}/layers/clean/{version}", f"{root}/bars"):
+        assert len([f for f in os.listdir(store) if "=" in f]) <= 64
+    # The other tickers of the replaced folder keep their bars.
+    ingest.merge_bar_history(spark, f"{root}/bars", bars(["T7"], 2))
+    got = {(r.ticker, r.date.day): r.volume for r in ingest.read_bar_history(spark, f"{root}/bars").collect()}
+    assert got == {(t, d): 200 if t == "T7" else 100 for t in tickers for d in (1, 2)}
