@@ -206,6 +206,29 @@ def test_word_wise_encoding_equals_the_tokenizer(texts):
     assert got == [model.encode(t, add_special_tokens=False).ids + [packing.END_ID] for t in own]
 
 
+def test_words_of_known_units_are_not_split_again():
+    import os
+
+    from tokenizers import Tokenizer
+
+    whole = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+
+    class Watched:
+        model, split = whole.model, []
+
+        def encode_batch(self, words, **options):
+            self.split += words
+            return whole.encode_batch(words, **options)
+
+    # Made-up words: plain ones with punctuation, digits and accents, then some that only the tokenizer can split.
+    words = ["Well,", "well!!!", "ÉTÉ.", "x12", "(a+b)", "ÀÿÖ-9,", "it's", "<|endoftext|>", "\u00a0", "e\u0301t", "Σ", "\x01a", "ªb"]
+    watched, known = Watched(), {}
+    for _ in range(2):
+        ids = packing.encode_words(watched, words, known)
+        assert [np.frombuffer(i, np.uint32).tolist() for i in ids] == [whole.encode(w, add_special_tokens=False).ids for w in words]
+    assert watched.split == words[6:]
+
+
 def test_archived_pages_come_back(spark, tmp_path):
     html = ["<p>one</p>", "<p>one</p>", None, "", "é\r\n\r\n" * 50]
     urls = ["http://www.a.example/x", None, "not a url", "http://b.example/?q=1", "http://www.a.example/x"]

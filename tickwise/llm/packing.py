@@ -25,6 +25,7 @@ from __future__ import annotations
 import os
 import re
 import zlib
+from array import array
 from collections import deque
 
 import numpy as np
@@ -32,7 +33,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
+from tokenizers import Tokenizer, pre_tokenizers
 
 from tickwise.llm.tables import filled, slices, stored
 
@@ -40,33 +41,50 @@ LENGTH = 4096
 END_ID = 2
 GROUP_TOKENS = 4_000_000
 SLICE_BYTES = 4_000_000
-KNOWN_WORDS = 100_000
-
-PLAIN = re.compile(r"[A-Za-z]+")
+KNOWN_UNITS = 250_000
+
+# Letters of Latin-1 and the printable ASCII characters, without those that start a contraction or a control token.
+LETTERS = "A-Za-zÀ-ÖØ-öø-ÿ"
+PLAIN = re.compile(f"[!-&(-;=-~{LETTERS}]+")
+UNITS = re.compile(f"[{LETTERS}]+|[0-9]|[^0-9{LETTERS}]+")
+BYTES = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
+SPELLING = {i: BYTES.pre_tokenize_str(chr(i).lower())[0][0] for i in (*range(33, 127), *range(192, 256))}
 PIECES = (
     "{key} {key_type}, start long, length long, ids_crc32 long, doc_tokens long, sequence_id long, offset long"
 )
 
 
-def encode_words(tokenizer: Tokenizer, words: list[str]) -> list[list[int]]:
-    """Ids of each word.  Words of plain letters skip the splitting that other words need."""
-    plain = [PLAIN.fullmatch(w) is not None for w in words]
-    rest = iter(tokenizer.encode_batch([w for w, p in zip(words, plain) if not p], add_special_tokens=False))
-    model = tokenizer.model
-    return [[t.id for t in model.tokenize(w.lower())] if p else next(rest).ids for w, p in zip(words, plain)]
+def _packed(ids: list[int]) -> bytes:
+    return array("I", ids).tobytes()
+
 
+def encode_words(tokenizer: Tokenizer, words: list[str], known: dict[str, bytes] | None = None) -> list[bytes]:
+    """Ids of each word, four bytes an id; ``known`` keeps those of the first ``KNOWN_UNITS`` units between calls.
 
-def _encode_new(tokenizer: Tokenizer, words: list[str], known: dict[str, list[int]]) -> list[list[int]]:
-    """Ids of each word; ``known`` keeps those of the first ``KNOWN_WORDS`` words between calls."""
-    new = [w for w in words if w not in known]
-    found = dict(zip(new, encode_words(tokenizer, new)))
-    out = [known[w] if w in known else found[w] for w in words]
-    if len(known) < KNOWN_WORDS:
+    The tokenizer never joins runs of letters, single digits and runs of other
+    characters, so a plain word has the ids of these units.  Far fewer units than
+    words differ.  All other words are split by the tokenizer itself.
+    """
+    known = {} if known is None else known
+    found: dict[str, bytes] = {}
+    others = [w for w in words if w not in known and PLAIN.fullmatch(w) is None]
+    found.update(zip(others, (_packed(e.ids) for e in tokenizer.encode_batch(others, add_special_tokens=False))))
+    tokens, out = tokenizer.model.tokenize, []
+    for word in words:
+        ids = known.get(word, found.get(word))
+        if ids is None:
+            units = UNITS.findall(word)
+            for unit in units:
+                if unit not in known and unit not in found:
+                    found[unit] = _packed([t.id for t in tokens(unit.translate(SPELLING))])
+            ids = b"".join([known[u] if u in known else found[u] for u in units])
+        out.append(ids)
+    if len(known) < KNOWN_UNITS:
         known.update(found)
     return out
 
 
-def encode_texts(tokenizer: Tokenizer, texts: pa.Array, known: dict[str, list[int]] | None = None) -> tuple[np.ndarray, np.ndarray]:
+def encode_texts(tokenizer: Tokenizer, texts: pa.Array, known: dict[str, bytes] | None = None) -> tuple[np.ndarray, np.ndarray]:
     """All ids of the texts and where each text's ids end; END_ID closes every text.
 
     The tokenizer never joins characters across white space, so each distinct
@@ -74,9 +92,9 @@ def encode_texts(tokenizer: Tokenizer, texts: pa.Array, known: dict[str, list[in
     """
     words = pc.ascii_split_whitespace(filled(texts))
     coded = words.flatten().dictionary_encode()
-    of_word = [*_encode_new(tokenizer, coded.dictionary.to_pylist(), {} if known is None else known), [END_ID]]
-    lengths = np.fromiter(map(len, of_word), np.int64, len(of_word))
-    ids = np.fromiter((i for w in of_word for i in w), np.uint32, int(lengths.sum()))
+    of_word = [*encode_words(tokenizer, coded.dictionary.to_pylist(), known), _packed([END_ID])]
+    lengths = np.fromiter(map(len, of_word), np.int64, len(of_word)) // 4
+    ids = np.frombuffer(b"".join(of_word), np.uint32)
     # The end mark is a last word of every text.
     ends = words.offsets.to_numpy().astype(np.int64)[1:] - words.offsets[0].as_py()
     order = np.insert(coded.indices.to_numpy().astype(np.int64), ends, len(of_word) - 1)
@@ -98,7 +116,7 @@ def tokenize(docs: DataFrame, tokenizer: str, key: str = "doc_id", text: str = "
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         model = Tokenizer.from_file(os.path.join(os.environ.get("TOKENIZER_DIR", ""), tokenizer))
         kind, width = (np.dtype("<u2"), 2) if model.get_vocab_size() <= 1 << 16 else (np.dtype("<u4"), 4)
-        known: dict[str, list[int]] = {}
+        known: dict[str, bytes] = {}
         for batch in slices(batches, "text", SLICE_BYTES):
             ids, ends = encode_texts(model, batch.column("text"), known)
             starts = np.concatenate([[0], ends[:-1]]).astype(np.int64)
