@@ -94,3 +94,13 @@ def test_many_folders_are_listed_by_few_tasks(spark, tmp_path):
     stages = [s for job in status.getJobIdsForGroup("list-folders") for s in status.getJobInfo(job).stageIds]
     assert stages and max(status.getStageInfo(s).numTasks for s in stages) <= csv_files.LISTING_TASKS
     assert bars.count() == 100
+
+
+def test_wide_files_keep_all_columns(spark, tmp_path):
+    # A made-up price file with 70 other columns first, and a narrow one beside it.
+    names = [f"x{i}" for i in range(70)] + csv_files.PANEL_COLUMNS
+    (tmp_path / "wide.csv").write_text(",".join(names) + "\n" + "," * 70 + "2021-03-01,AAA1,1,2,0.5,1.5,100\n")
+    (tmp_path / "narrow.csv").write_text(",".join(csv_files.PANEL_COLUMNS) + "\n" + '2021-03-02,"B,""B",1,2,0.5,1.5,100\n')
+    assert len(csv_files.read_lines(spark, str(tmp_path / "narrow.csv")).first().fields) == 7
+    got = csv_files.read_price_csv(spark, str(tmp_path)).collect()
+    assert {(r.symbol, r.date.day, r.close, r.problem) for r in got} == {("AAA1", 1, 1.5, None), ("B,\"B", 2, 1.5, None)}
