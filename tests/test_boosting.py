@@ -28,6 +28,39 @@ def test_best_round_waits_for_patience():
     assert models.best_round([1.0, 0.5, *[0.6] * 19], 100) == (2, False)
 
 
+@pytest.mark.parametrize(
+    ("losses", "best", "fits"),
+    [
+        # The first round is best and the loss then stays level: 101 rounds show it.
+        ([1.0, *[1.0001] * 999], 1, [25, 101]),
+        # The loss falls for 300 rounds.
+        ([*np.linspace(2, 1, 300), *[1.0001] * 700], 300, [25, 125, 250, 500]),
+        # It falls to the end.
+        (list(np.linspace(2, 1, 1000)), 1000, [25, 125, 250, 500, 1000]),
+    ],
+)
+def test_boosting_is_repeated_no_longer_than_it_takes_to_stop(spark, monkeypatch, losses, best, fits):
+    done = []
+
+    class Known:
+        """Stands in for the trees: the loss after each round is given."""
+
+        def __init__(self, model, rounds, seed):
+            self.rounds = rounds
+
+        def fit(self, rows):
+            done.append(self.rounds)
+            return self
+
+        def evaluateEachIteration(self, rows, *loss):
+            return losses[: self.rounds]
+
+    monkeypatch.setattr(models, "_estimator", Known)
+    rows = spark.range(1)
+    assert models.rounds_needed("balanced", rows, rows, 100, 1000) == best
+    assert done == fits
+
+
 def test_a_signal_of_many_steps_keeps_many_trees(spark):
     # The target is a smooth function of two features, which shallow trees approach slowly.
     rng = np.random.default_rng(1)
