@@ -40,7 +40,8 @@ from tickwise.llm.tables import filled, slices, stored
 
 N = 5
 PERCENT = 75
-SLICE_BYTES = 6_000_000
+SLICE_BYTES = 2_000_000
+PIECE_SHINGLES = 1_000_000
 PART_BYTES = 12_000_000
 SIGNATURE_WORDS = 16
 
@@ -83,6 +84,24 @@ def _sets(batches):
         yield batch.column("key"), shingles, sizes
 
 
+def _pieces(batches):
+    """Sets of several slices together, as few large pieces are cheaper to send than many small ones."""
+    held, n = [], 0
+    for part in _sets(batches):
+        held.append(part)
+        n += len(part[1])
+        if n >= PIECE_SHINGLES:
+            yield _together(held)
+            held, n = [], 0
+    if held:
+        yield _together(held)
+
+
+def _together(parts):
+    keys, shingles, sizes = zip(*parts)
+    return pa.concat_arrays(keys), np.concatenate(shingles), np.concatenate(sizes)
+
+
 def _described(batches):
     for keys, shingles, sizes in _sets(batches):
         ends = np.cumsum(sizes)
@@ -115,7 +134,7 @@ def _stored_sets(batches):
 
 def _send(bits: int):
     def run(batches):
-        for keys, shingles, sizes in _sets(batches):
+        for keys, shingles, sizes in _pieces(batches):
             keys = keys.to_numpy()
             doc = np.repeat(np.arange(len(keys)), sizes)
             # Copies within the piece count once, under their smallest key.
