@@ -193,3 +193,30 @@ def test_stores_have_few_folders_however_many_tickers(spark):
     ingest.merge_bar_history(spark, f"{root}/bars", bars(["T7"], 2))
     got = {(r.ticker, r.date.day): r.volume for r in ingest.read_bar_history(spark, f"{root}/bars").collect()}
     assert got == {(t, d): 200 if t == "T7" else 100 for t in tickers for d in (1, 2)}
+
+
+def test_arriving_bars_leave_the_stored_files_in_place(spark, monkeypatch):
+    # Made-up downloads of one ticker, the third older than the second, each a micro-batch of its own.
+    import datetime as dt
+    from pathlib import Path
+
+    from tickwise.streaming import vendor_stream
+
+    base = Path(tempfile.mkdtemp(prefix="adding-"))
+
+    def arrive(batch, days, fetched):
+        rows = [("2021-03-%02d" % d, 1.0, 2.0, 0.5, 1.5, 1.4, 100 * batch, "AAA1", batch, dt.datetime(2021, 4, fetched)) for d in days]
+        spark.createDataFrame(rows, vendor.VENDOR_SCHEMA).coalesce(1).write.mode("append").parquet(f"{base}/source")
+        bars = vendor_stream.stream_latest_bars(spark, f"{base}/source", f"{base}/bars", f"{base}/checkpoint")
+        return {r.date.day: r.volume for r in bars.collect()}, bars.count(), set((base / "bars").rglob("*.parquet"))
+
+    _, _, first = arrive(1, [1, 2], 1)
+    bars, n, second = arrive(2, [2, 3], 3)
+    assert (bars, n) == ({1: 100, 2: 200, 3: 200}, 3) and first < second
+    bars, n, third = arrive(3, [3, 4], 2)
+    assert (bars, n) == ({1: 100, 2: 200, 3: 200, 4: 300}, 4) and second < third
+    # From time to time the rows are merged into one for each bar.
+    monkeypatch.setattr(vendor_stream, "MERGE_EVERY", 1)
+    bars, n, merged = arrive(4, [4], 4)
+    assert (bars, n) == ({1: 100, 2: 200, 3: 200, 4: 400}, 4) and not merged & third
+    assert spark.read.parquet(f"{base}/bars").count() == 4
