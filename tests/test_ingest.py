@@ -220,3 +220,21 @@ def test_arriving_bars_leave_the_stored_files_in_place(spark, monkeypatch):
     bars, n, merged = arrive(4, [4], 4)
     assert (bars, n) == ({1: 100, 2: 200, 3: 200, 4: 400}, 4) and not merged & third
     assert spark.read.parquet(f"{base}/bars").count() == 4
+
+
+def test_clean_bars_stay_in_the_folders_of_the_raw_ones(spark, monkeypatch):
+    # Made-up bars of 100 tickers.
+    import datetime as dt
+
+    from tickwise.sources.sinks import PART, part_of
+
+    dealt = []
+    write = ingest.write_partitioned
+    monkeypatch.setattr(ingest, "write_partitioned", lambda df, path, *by: dealt.append(path.split("/")[-2]) or write(df, path, *by))
+    rows = [("2021-03-0%d" % d, 1.0, 2.0, 0.5, 1.5, 1.4, 100, f"T{i}", 1, dt.datetime(2021, 3, 10)) for i in range(100) for d in (1, 2)]
+    layers = ingest.BarLayers(spark, tempfile.mkdtemp(prefix="layers-"))
+    layers.apply(spark.createDataFrame(rows, vendor.VENDOR_SCHEMA))
+    # Only raw bars and indicators are dealt to folders by a shuffle.
+    assert dealt == ["raw", "indicators"]
+    clean = spark.read.parquet(layers.clean)
+    assert clean.count() == 200 and clean.where(F.col(PART) != part_of("ticker")).isEmpty()
