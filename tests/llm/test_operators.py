@@ -28,6 +28,7 @@ from tickwise.llm import (
     warc,
 )
 from tickwise.llm.components import components
+from tickwise.llm.tables import stored
 
 DOCS = "doc_id long, text string, lang string, source string, n_chars long, found string, row string"
 ODD = [None, "", " ", "\n\n", "word", "Two Words", "é ß 中文 \U0001f600", "a" * 5000, "x y z " * 3000, "tab\tand\x0bspaces \r\n end"]
@@ -329,3 +330,15 @@ def test_pipeline_keeps_columns_and_takes_empty_tables(spark, docs, tmp_path):
         for _, stage in corpus_pipeline.STAGES[:-1]:
             assert stage(spark, rows_in, str(tmp_path)).columns == rows_in.columns
         assert (corpus_pipeline.STAGES[-1][1](spark, rows_in, str(tmp_path)).count() > 0) == (rows_in is docs)
+
+
+def test_python_gets_long_texts_in_small_batches(spark):
+    # Made-up texts: 2,000 of 10,000 characters in one partition.
+    docs = spark.range(0, 2000, 1, 1).selectExpr("repeat('word ', 2000) AS text")
+
+    def sizes(batches):
+        for batch in batches:
+            yield pa.RecordBatch.from_arrays([pa.array([batch.num_rows]), pa.array([batch.nbytes])], ["n", "size"])
+
+    rows = stored(docs.mapInArrow(sizes, "n long, size long"), "sizes").collect()
+    assert sum(r.n for r in rows) == 2000 and max(r.size for r in rows) < 6_000_000
