@@ -238,3 +238,22 @@ def test_clean_bars_stay_in_the_folders_of_the_raw_ones(spark, monkeypatch):
     assert dealt == ["raw", "indicators"]
     clean = spark.read.parquet(layers.clean)
     assert clean.count() == 200 and clean.where(F.col(PART) != part_of("ticker")).isEmpty()
+
+
+def test_downloads_are_not_shuffled_to_find_the_newest(spark, monkeypatch):
+    # Two made-up downloads of one ticker.
+    import datetime as dt
+
+    rows = [("2021-03-01", 1.0, 2.0, 0.5, 1.5 + b, 1.4, 100, "AAA1", b, dt.datetime(2021, 3, 10 + b)) for b in (1, 2)]
+    plans, write = [], ingest.write_partitioned
+
+    def watched(df, *args, **options):
+        plans.append(df._jdf.queryExecution().executedPlan().toString())
+        return write(df, *args, **options)
+
+    monkeypatch.setattr(ingest, "write_partitioned", watched)
+    layers = ingest.BarLayers(spark, tempfile.mkdtemp(prefix="layers-"))
+    layers.apply(spark.createDataFrame(rows, vendor.VENDOR_SCHEMA))
+    assert [r.close for r in layers.read_clean().collect()] == [3.5]
+    # The raw layer: the few newest downloads are sent to the tasks that read.
+    assert "BroadcastHashJoin" in plans[0] and "SortMergeJoin" not in plans[0]
